@@ -30,8 +30,8 @@ def latest_responses(responses: DataFrame, keys: list[str], purpose: str | None
     aggregation keeps only one candidate per key and task before the shuffle.
     """
     df = responses if purpose is None else responses.where(F.col("purpose") == purpose)
-    best = F.max(F.struct("requested_at", "response_id", "response", "error_message", "prompt_name",
-                          "prompt_version", "endpoint"))
+    carried = [c for c in ("response", "error_message", "prompt_name", "prompt_version", "endpoint") if c not in keys]
+    best = F.max(F.struct("requested_at", "response_id", *carried))
     return df.groupBy(*keys).agg(best.alias("r")).select(*keys, "r.*")
 
 
@@ -135,7 +135,9 @@ class LabelLineModel:
     endpoint = "offline-label-lines"
 
     def complete(self, prompts: DataFrame, template: str = "template") -> DataFrame:
-        fields = F.struct(*label_fields(F.col("prompt")))
+        doc = F.regexp_extract(F.col("prompt"), r"(?s)Document:[ \t]*\n?(.*)$", 1)
+        text = F.when(doc != "", doc).otherwise(F.col("prompt"))
+        fields = F.struct(*label_fields(text))
         as_map = F.from_json(F.to_json(fields, {"ignoreNullFields": "false"}), "map<string,string>")
         wanted = required_fields(F.col(template))
         keys = F.when(F.size(wanted) > 0, wanted).otherwise(F.array(*[F.lit(f) for f in ENTITY_FIELDS]))
