@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docgov.config import MIN_TEXT_CHARS
 from docgov.sources.schemas import PARSED
@@ -116,8 +117,9 @@ class PandasParser:
     def parse(self, files: DataFrame) -> DataFrame:
         fn, version = self.fn, self.version
         keep = [c for c in files.columns if c != "content"]
-        out_schema = files.select(*keep).schema.add("parsed", PARSED).add("parser_version", "string") \
-            .add("parsed_at", "timestamp")
+        out_schema = T.StructType(files.select(*keep).schema.fields + [
+            T.StructField("parsed", PARSED), T.StructField("parser_version", T.StringType()),
+            T.StructField("parsed_at", T.TimestampType())])
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:

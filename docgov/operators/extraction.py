@@ -18,7 +18,7 @@ from docgov.functions import json as J
 from docgov.functions.text import (EMAIL_PATTERN, PHONE_PATTERN, label_value, leading_int, required_fields,
                                    strip_code_fence, title_doc_type)
 from docgov.operators.documents import MIN_TEXT_CHARS, extractable
-from docgov.sources.schemas import GOLD_COLUMNS
+from docgov.sources.schemas import GOLD_COLUMNS, extend
 
 MALFORMED = "malformed response"
 
@@ -163,7 +163,7 @@ class PandasModel:
 
     def complete(self, prompts: DataFrame, template: str = "template") -> DataFrame:
         fn, endpoint = self.fn, self.endpoint
-        schema = prompts.schema.add("response", "string").add("error_message", "string").add("endpoint", "string")
+        schema = extend(prompts.schema, ("response", "string"), ("error_message", "string"), ("endpoint", "string"))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:

@@ -94,3 +94,11 @@ ALIAS_EVENTS = T.StructType([
     T.StructField("changed_at", T.TimestampType()),
     T.StructField("changed_by", T.StringType()),
 ])
+
+# Release audit rows as the release job stores them, tagged with the run that wrote them.
+RELEASE_AUDIT_RUN = T.StructType(RELEASE_AUDIT.fields + [T.StructField("run_id", T.StringType())])
+
+
+def extend(schema: T.StructType, *fields: tuple[str, str]) -> T.StructType:
+    """A new schema with extra (name, type) fields; the input schema is left unchanged."""
+    return T.StructType(list(schema.fields) + [T.StructField(n, T._parse_datatype_string(t)) for n, t in fields])
