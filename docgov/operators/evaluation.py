@@ -102,7 +102,8 @@ def evaluation_pairs(corpus: DataFrame, versions: DataFrame, responses: DataFram
     Starts from the latest response per (doc, name, version) and joins each side on its
     key, so no join multiplies rows.
     """
-    latest = latest_responses(responses, ["doc_ref", "prompt_name", "prompt_version"], purpose="evaluation")
+    latest = latest_responses(responses, ["doc_ref", "prompt_name", "prompt_version"], purpose="evaluation",
+                              carry=("response", "error_message"))
     docs = decode_corpus(corpus)
     vers = registered_versions(versions)
     pairs = (latest.join(docs, (latest["doc_ref"] == docs["doc_id"]) & (latest["prompt_name"] == docs["suite"]))

@@ -23,14 +23,21 @@ from docgov.sources.schemas import GOLD_COLUMNS, extend
 MALFORMED = "malformed response"
 
 
-def latest_responses(responses: DataFrame, keys: list[str], purpose: str | None = None) -> DataFrame:
+RESPONSE_COLUMNS = ("response", "error_message", "prompt_name", "prompt_version", "endpoint")
+# What gold needs of a response.
+GOLD_RESPONSE_COLUMNS = ("response", "error_message", "prompt_version")
+
+
+def latest_responses(responses: DataFrame, keys: list[str], purpose: str | None = None,
+                     carry: tuple[str, ...] = RESPONSE_COLUMNS) -> DataFrame:
     """The latest response per key (latest ``requested_at``, ties to the largest ``response_id``).
 
     One grouped ``max`` over a struct ordered by (requested_at, response_id): partial
-    aggregation keeps only one candidate per key and task before the shuffle.
+    aggregation keeps only one candidate per key and task before the shuffle. Only the
+    ``carry`` columns travel with it, so the scan reads nothing else.
     """
     df = responses if purpose is None else responses.where(F.col("purpose") == purpose)
-    carried = [c for c in ("response", "error_message", "prompt_name", "prompt_version", "endpoint") if c not in keys]
+    carried = [c for c in carry if c not in keys]
     best = F.max(F.struct("requested_at", "response_id", *carried))
     return df.groupBy(*keys).agg(best.alias("r")).select(*keys, "r.*")
 
@@ -77,7 +84,7 @@ def gold_rules() -> dict[str, Column]:
 def gold_with_decoded(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
     """Extractable silver rows joined to their model response and decoded (rules still evaluable)."""
     ready = extractable(silver_df).select("file_path", "full_text", "page_count", "parsed_at")
-    resp = responses.select(F.col("doc_ref"), "prompt_version", "requested_at", "response", "error_message")
+    resp = responses.select("doc_ref", "prompt_version", "requested_at", "response", "error_message")
     joined = ready.join(resp, ready["file_path"] == resp["doc_ref"], "inner").drop("doc_ref")
     return decode_response(joined)
 
