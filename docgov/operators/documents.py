@@ -85,7 +85,7 @@ class NativeTextParser:
         raw = F.call_function("try_validate_utf8", F.col("content").cast("string"))
         is_html = F.lower(F.col("file_path")).rlike(r"\.html?$")
         text = F.when(is_html, html_to_text(raw)).otherwise(raw)
-        blocks = F.filter(F.split(text, r"\r?\n[ \t\r]*\r?\n"), lambda b: F.length(F.trim(b)) > 0)
+        blocks = F.filter(F.split(text, r"\r?\n(?:[ \t]*\r?\n)+"), lambda b: F.length(F.trim(b)) > 0)
         elements = F.transform(blocks, lambda b, i: F.struct(
             b.alias("content"), F.when(i == 0, F.lit("title")).otherwise(F.lit("text")).alias("type")))
         pages = (F.length(text) - F.length(F.replace(text, F.lit("\f"), F.lit("")))) + 1
