@@ -105,3 +105,96 @@ def test_fallback_corpus_used_when_empty(spark, small):
 def test_missing_corpus_raises(spark, tmp_path):
     with pytest.raises(Exception):
         jobs.decode_eval_corpus(spark, str(tmp_path)).collect()
+
+
+def _render(template, text):
+    if "{{doc_text}}" in template:
+        return template.replace("{{doc_text}}", text)
+    if "{doc_text}" in template:
+        return template.replace("\n", " ").replace("{doc_text}", text)
+    return template
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rendered_prompts_match_brute_force(spark, scale):
+    import pandas as pd
+    root = data_dir(scale)
+    corpus = pd.read_parquet(f"{root}/eval_corpus.parquet").drop_duplicates("doc_id")
+    versions = pd.read_parquet(f"{root}/prompt_versions.parquet").drop_duplicates(["name", "version"])
+    want = {}
+    for d in corpus.itertuples():
+        for v in versions[versions.name == d.suite].itertuples():
+            want[(d.doc_id, v.name, int(v.version))] = _render(v.template, d.parsed_text)
+    got = {(r.doc_id, r.prompt_name, r.prompt_version): r.prompt
+           for r in jobs.render_extraction_prompts(spark, root).collect()}
+    assert got == want
+
+
+def test_render_is_literal(spark):
+    from pyspark.sql import functions as F
+
+    from docgov.functions.text import render_prompt
+    rows = [("A\n{{doc_text}}\n{{doc_text}}", "x $1 {{doc_text}} \\n"), ("Line1\nLine2 {doc_text}", "a\nb"),
+            ("no token", "t")]
+    df = spark.createDataFrame(rows, "t string, d string")
+    got = [r[0] for r in df.select(render_prompt(F.col("t"), F.col("d"))).collect()]
+    assert got == [_render(t, d) for t, d in rows]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fact_presence_matches_brute_force(spark, scale):
+    import pandas as pd
+    root = data_dir(scale)
+    corpus = pd.read_parquet(f"{root}/eval_corpus.parquet").drop_duplicates("doc_id")
+    want = {}
+    for d in corpus.itertuples():
+        facts = ref.decode_facts(d.expected_facts)
+        for i, f in enumerate(facts or []):
+            field, alts = ref.split_fact(f)
+            found = None if field is None else any(a.strip().lower() in d.parsed_text.lower() for a in alts)
+            want[(d.doc_id, i)] = (f, found)
+    got = {(r.doc_id, r.fact_index): (r.fact, r.in_text) for r in jobs.fact_presence_in_source(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_breakdown_and_records(spark, scale):
+    root = data_dir(scale)
+    ps = ref.pairs(root)
+    counts = {}
+    for p in ps:
+        g = ref.guidelines(p)
+        for rule in ("valid_json", "from_source", "iso_dates", "nulls_not_omitted", "bare_rating"):
+            k = (p["prompt_name"], p["prompt_version"], rule)
+            n, ok = counts.get(k, (0, 0))
+            counts[k] = (n + 1, ok + bool(g[rule]))
+    got = {(r.prompt_name, r.prompt_version, r.rule): (r.records, r.passed, r.pass_rate)
+           for r in jobs.guideline_breakdown(spark, root).collect()}
+    assert got == {k: (n, ok, ok / n) for k, (n, ok) in counts.items()}
+    recs = {(r.doc_id, r.prompt_name, r.prompt_version): r for r in jobs.evaluation_records(spark, root).collect()}
+    for p in ps:
+        r = recs[(p["doc_id"], p["prompt_name"], p["prompt_version"])]
+        assert r.query == f"Extract structured data from this {p['doc_type']} document (prompt: v{p['prompt_version']})"
+        assert r.response == p["cleaned"] and r.expected_facts == p["facts"] and r.source_text == p["text"]
+
+
+def test_judges_offline_and_adapter(spark, small):
+    import pandas as pd
+
+    from docgov.operators import evaluation as ev
+    verdicts = {(r.doc_id, r.prompt_name, r.prompt_version): r.correctness
+                for r in jobs.fact_correctness_offline(spark, small).collect()}
+    judged = {(r.doc_id, r.prompt_name, r.prompt_version): r.verdict
+              for r in jobs.judge_correctness(spark, small).collect()}
+    assert judged == verdicts
+
+    def judge(records: pd.DataFrame) -> pd.DataFrame:
+        ok = records["response"].fillna("").str.contains("fund_name")
+        return pd.DataFrame({"verdict": ok.map({True: "yes", False: "no"}), "rationale": "keyword check"})
+
+    out = jobs.judge_correctness(spark, small, judge=ev.PandasJudge(judge, "keyword")).collect()
+    assert {r.judge for r in out} == {"keyword"} and {r.verdict for r in out} <= {"yes", "no"}
+    guide = {(r.doc_id, r.prompt_name, r.prompt_version): r.guidelines
+             for r in jobs.guideline_checks_offline(spark, small).collect()}
+    assert {(r.doc_id, r.prompt_name, r.prompt_version): r.verdict
+            for r in jobs.judge_guidelines(spark, small).collect()} == guide
