@@ -23,6 +23,9 @@ def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable
                  since=None) -> DataFrame:
     """Project audit events to flat columns, filter, and keep one row per ``event_id``.
 
+    Events delivered twice are identical rows (the log's promise), which the de-duplication
+    relies on.
+
     ``namespace`` is a literal, case-sensitive prefix of the three-part table name
     (``<namespace>.``); an underscore is not a wildcard.
     """
@@ -41,7 +44,10 @@ def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable
     )
     if namespace is not None:
         df = df.where(F.col("table_accessed").startswith(namespace + "."))
-    return df.dropDuplicates(["event_id"])
+    # Rows sharing an event_id are identical copies, so a distinct over the projected
+    # columns keeps one per event; it plans as a hash aggregate, where de-duplicating on
+    # event_id alone would sort to carry the other columns along.
+    return df.distinct()
 
 
 def quality_drift(history: DataFrame, as_of: str, hours: int = 24) -> DataFrame:

@@ -78,7 +78,7 @@ def access_hourly(log_stream: DataFrame, events_path: str, result_path: str, che
         ev = (batch.select("event_id", "event_time", "action_name",
                            F.col("user_identity.email").alias("user_email"),
                            F.col("response.status_code").alias("status_code"))
-              .dropDuplicates(["event_id"])
+              .distinct()
               .withColumn("hour", F.date_trunc("hour", "event_time"))
               .withColumn(DAY_KEY, _day_key(F.col("hour")))).persist()
         touched = [r[0] for r in ev.select(DAY_KEY).distinct().collect()]
