@@ -189,6 +189,24 @@ def scored_pairs(pairs: DataFrame) -> DataFrame:
     return c.join(g, keys)
 
 
+def aggregate_scores(results: DataFrame, scorer: str, by: list[str] | None = None) -> DataFrame:
+    """Mean score of one scorer, per group (or overall).
+
+    A numeric ``<scorer>/score`` column is averaged with nulls skipped (NaN treated as null,
+    so an all-null group gives null); otherwise the share of ``<scorer>/value`` equal to
+    ``yes``, a null counting as ``no``; without either column the score is 0.0.
+    """
+    by = by or []
+    if f"{scorer}/score" in results.columns:
+        c = F.col(f"`{scorer}/score`")
+        agg = F.avg(F.when(F.isnan(c), F.lit(None)).otherwise(c))
+    elif f"{scorer}/value" in results.columns:
+        agg = yes_share(F.col(f"`{scorer}/value`"))
+    else:
+        agg = F.lit(0.0)
+    return results.groupBy(*by).agg(agg.cast("double").alias(scorer))
+
+
 def version_scores(scored: DataFrame) -> DataFrame:
     """Per prompt version: pairs and the shares of ``yes`` verdicts."""
     return (scored.groupBy("prompt_name", "prompt_version")
@@ -375,8 +393,12 @@ def gate_scores(sample: DataFrame, regions: DataFrame) -> DataFrame:
                          F.when(ok & rules, F.lit("yes")).otherwise(F.lit("no")).alias("guidelines"))
 
 
-def gate_outcome(scores: DataFrame, min_correctness: float = 0.7, min_guidelines: float = 0.8) -> DataFrame:
-    """One row: records, mean verdicts, pass flag and the reason for a miss; empty input passes."""
+def gate_outcome(scores: DataFrame, min_correctness: float = 0.7, min_guidelines: float = 0.8,
+                 on_empty: str = "pass") -> DataFrame:
+    """One row: records, mean verdicts, pass flag and the reason for a miss.
+
+    An empty sample passes as ``no_data``, or fails with that reason when ``on_empty="fail"``.
+    """
     agg = scores.agg(F.count(F.lit(1)).alias("num_records"),
                      F.avg(F.when(F.col("correctness") == "yes", 1.0).otherwise(0.0)).alias("avg_correctness"),
                      F.avg(F.when(F.col("guidelines") == "yes", 1.0).otherwise(0.0)).alias("avg_guidelines"))
@@ -386,7 +408,7 @@ def gate_outcome(scores: DataFrame, min_correctness: float = 0.7, min_guidelines
     reason = F.concat_ws("; ",
                          F.when(~c_ok, F.concat(F.lit("Correctness "), fmt3(c), F.lit(f" < {min_correctness}"))),
                          F.when(~g_ok, F.concat(F.lit("Guidelines "), fmt3(g), F.lit(f" < {min_guidelines}"))))
-    return agg.select("num_records", "avg_correctness", "avg_guidelines",
-                      (empty | (c_ok & g_ok)).alias("gate_passed"),
+    passed = F.when(empty, F.lit(on_empty != "fail")).otherwise(F.coalesce(c_ok & g_ok, F.lit(False)))
+    return agg.select("num_records", "avg_correctness", "avg_guidelines", passed.alias("gate_passed"),
                       F.when(empty, F.lit("no_data")).when(c_ok & g_ok, F.lit(None)).otherwise(reason)
                       .alias("reason"))

@@ -49,6 +49,47 @@ def resolve_prompts(versions: DataFrame, events: DataFrame, aliases: Iterable[st
     return out.select("name", "alias", F.col("version").cast("int"), "template", error.alias("error"))
 
 
+def resolve_references(refs: DataFrame, versions: DataFrame, events: DataFrame, column: str = "ref") -> DataFrame:
+    """Resolve ``name@alias`` and ``name/version`` references; misses come back as error values.
+
+    Errors: ``alias_not_found``, ``version_not_found`` or ``bad_reference``.
+    """
+    r = F.col(column)
+    by_alias = r.rlike(r"^[^@/]+@[^@/]+$")
+    by_version = r.rlike(r"^[^@/]+/[0-9]+$")
+    parsed = refs.select("*",
+                         F.when(by_alias, F.substring_index(r, "@", 1)).when(by_version, F.substring_index(r, "/", 1))
+                         .alias("_name"),
+                         F.when(by_alias, F.substring_index(r, "@", -1)).alias("_alias"),
+                         F.when(by_version, F.substring_index(r, "/", -1).cast("int")).alias("_version"))
+    current = current_aliases(events, versions).select(F.col("name").alias("_name"), F.col("alias").alias("_alias"),
+                                                       F.col("version").alias("_aliased"))
+    templates = versions.dropDuplicates(["name", "version"]).select(
+        F.col("name").alias("_name"), F.col("version").alias("_v"), "template", F.lit(True).alias("_found"))
+    step = parsed.join(current, ["_name", "_alias"], "left").withColumn("_v", F.coalesce("_version", "_aliased"))
+    out = step.join(templates, ["_name", "_v"], "left")
+    error = (F.when(F.col("_name").isNull(), F.lit("bad_reference"))
+             .when(F.col("_v").isNull(), F.lit("alias_not_found"))
+             .when(F.col("_found").isNull(), F.lit("version_not_found")))
+    return out.select(*refs.columns, F.col("_name").alias("name"), F.col("_v").cast("int").alias("version"),
+                      F.when(error.isNull(), F.col("template")).alias("template"), error.alias("error"))
+
+
+def set_aliases(changes: DataFrame, versions: DataFrame, events: DataFrame, changed_by: str) -> DataFrame:
+    """Alias events for requested moves (name, alias, version), numbered after existing ones.
+
+    Each move keeps a ``known`` flag: a left-anti join against the registry finds moves to
+    versions that were never registered, which callers reject or report.
+    """
+    unknown = changes.join(registered_keys(versions), ["name", "version"], "left_anti").select(
+        "name", "alias", "version", F.lit(False).alias("known"))
+    known = changes.join(registered_keys(versions), ["name", "version"], "left_semi").select(
+        "name", "alias", "version", F.lit(True).alias("known"))
+    moves = known.unionByName(unknown).withColumn("order", F.lit(1))
+    numbered = with_sequence(moves.drop("known"), events, changed_by)
+    return numbered.join(moves.select("name", "alias", "version", "known"), ["name", "alias", "version"])
+
+
 def list_prompts(versions: DataFrame, namespace: str, preview_chars: int = 80) -> DataFrame:
     """Every version of the namespace's prompts (literal, case-sensitive name prefix) with a preview."""
     return (versions.where(F.col("name").startswith(namespace + ".")).dropDuplicates(["name", "version"])

@@ -136,7 +136,7 @@ def gate_scores_offline(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 def quality_gate_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, min_correctness: float = 0.7,
                      min_guidelines: float = 0.8, pipeline: str = SHARED_NAMESPACE.split(".")[-1],
-                     raise_on_fail: bool = False) -> DataFrame:
+                     raise_on_fail: bool = False, on_empty: str = "pass") -> DataFrame:
     """Gate the last day's extractions and record the outcome.
 
     The outcome is one row; a gate history row is appended (unless the sample was empty)
@@ -144,7 +144,7 @@ def quality_gate_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     """
     sample = gate_sample(spark, root, as_of)
     outcome = ev.gate_outcome(ev.gate_scores(sample, read_table(spark, root, "country_regions")),
-                              min_correctness, min_guidelines)
+                              min_correctness, min_guidelines, on_empty)
     (row,) = outcome.collect()
     if row.num_records > 0:
         history = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), pipeline, row.num_records,

@@ -128,3 +128,19 @@ def test_gate_job_raises_after_recording(spark, small, tmp_path):
         pytest.skip("sample empty at this scale")
     history = spark.read.parquet(f"{job_dir(spark, 'quality_gate', small)}/gate_history")
     assert history.where("NOT gate_passed AND correctness_threshold = 1.01").count() >= 1
+
+
+def test_empty_sample_can_fail(spark):
+    df = spark.createDataFrame([], "correctness string, guidelines string")
+    row = ev.gate_outcome(df, on_empty="fail").collect()[0]
+    assert (row.gate_passed, row.reason) == (False, "no_data")
+
+
+def test_aggregate_scores_formats(spark):
+    verdicts = spark.createDataFrame([("yes",), ("no",), (None,)], "`c/value` string")
+    assert ev.aggregate_scores(verdicts, "c").first()[0] == pytest.approx(1 / 3)
+    scores = spark.createDataFrame([(1.0,), (0.0,), (None,), (float("nan"),)], "`c/score` double")
+    assert ev.aggregate_scores(scores, "c").first()[0] == pytest.approx(0.5)
+    assert ev.aggregate_scores(verdicts, "other").first()[0] == 0.0
+    nulls = spark.createDataFrame([(None,)], "`c/score` double")
+    assert ev.aggregate_scores(nulls, "c").first()[0] is None

@@ -78,3 +78,10 @@ def test_register_load_twice_keeps_one_copy(spark, small):
     jobs.client_register_load(spark, small)
     again = jobs.client_register_load(spark, small)
     assert again.count() == spark.read.parquet(f"{small}/client_documents.parquet").count()
+
+
+def test_strict_email_mask_hides_malformed(spark):
+    from docgov.functions.masks import strict_mask_email
+    df = spark.createDataFrame([("pat@fund.example.uk",), ("nodot",), ("a.b@host",), (None,)], "e string")
+    got = [r[0] for r in df.select(strict_mask_email("e")).collect()]
+    assert got == ["p***@***.uk", "***", "***", None]

@@ -118,3 +118,39 @@ def test_replay_matches_sequential_loop(spark, small):
     got = {(r.prompt_name, r.candidate_version): (r.decision, r.reason, r.production_before)
            for r in jobs.release_sequence_replay(spark, small).collect()}
     assert got == want
+
+
+def test_references_by_alias_and_version(spark, small):
+    versions = spark.read.parquet(f"{small}/prompt_versions.parquet")
+    events = spark.read.parquet(f"{small}/alias_events.parquet")
+    name = versions.first().name
+    refs = spark.createDataFrame([(f"{name}@production",), (f"{name}/1",), (f"{name}/999",), ("nope",),
+                                  (f"{name}@nosuch",)], "ref string")
+    got = {r.ref: (r.version, r.error) for r in rel.resolve_references(refs, versions, events).collect()}
+    cur = {(r.name, r.alias): r for r in jobs.resolve_prompts(spark, small).collect()}
+    assert got[f"{name}@production"] == (cur[(name, "production")].version, cur[(name, "production")].error)
+    assert got[f"{name}/1"] == (1, None)
+    assert got[f"{name}/999"] == (999, "version_not_found")
+    assert got["nope"] == (None, "bad_reference")
+    assert got[f"{name}@nosuch"] == (None, "alias_not_found")
+
+
+def test_set_aliases_flags_unknown_versions(spark):
+    versions = spark.createDataFrame([("p", 1, "t")], "name string, version int, template string")
+    events = spark.createDataFrame([("p", "dev", 1, 5, None, "x")],
+                                   "name string, alias string, version int, seq long, changed_at timestamp, "
+                                   "changed_by string")
+    changes = spark.createDataFrame([("p", "staging", 1), ("p", "production", 7)],
+                                    "name string, alias string, version int")
+    out = {(r.alias, r.version): (r.known, r.seq > 5) for r in rel.set_aliases(changes, versions, events, "t").collect()}
+    assert out == {("staging", 1): (True, True), ("production", 7): (False, True)}
+
+
+def test_new_versions_numbered_after_existing(spark):
+    import datetime as dt
+    registry = spark.createDataFrame([("p", 1), ("p", 2), ("q", 1)], "name string, version int")
+    new = spark.createDataFrame([("p", "a", dt.datetime(2024, 1, 2)), ("p", "b", dt.datetime(2024, 1, 1)),
+                                 ("r", "c", dt.datetime(2024, 1, 3))],
+                                "name string, template string, created_at timestamp")
+    got = {(r.name, r.template): r.version for r in rel.number_new_versions(registry, new).collect()}
+    assert got == {("p", "b"): 3, ("p", "a"): 4, ("r", "c"): 1}
