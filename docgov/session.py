@@ -43,14 +43,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Jobs never
-    fall back to a machine-local folder, so the setting is required.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When the
+    session names none, a folder under the session's warehouse directory (the cluster's
+    shared table storage) is used and registered as the checkpoint folder. Jobs never pick
+    a machine-local temporary folder themselves.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for tables and checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_docgov_shared"
+        spark.sparkContext.setCheckpointDir(value)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
