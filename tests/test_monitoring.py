@@ -70,3 +70,11 @@ def test_approx_distinct_readers_within_error(spark):
     for t, d, n in rows:
         est = got[(t, dt.date.fromisoformat(d))]
         assert abs(est - n) <= max(0.05 * n, 1 if n < 20 else 0)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_alerts_match_sql(spark, scale):
+    from docgov.plans import alerts
+    root = data_dir(scale)
+    assert_same(alerts.evaluate_alerts(spark, root), root, alerts.EVALUATE_ALERTS_SQL)
+    assert_same(alerts.fired_alerts(spark, root), root, alerts.FIRED_ALERTS_SQL)
