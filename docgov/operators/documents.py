@@ -107,14 +107,17 @@ class PandasParser:
     """Adapter for a per-file Python parser (for formats Spark cannot decode, such as PDF).
 
     ``fn(content, file_path)`` returns ``{"elements": [{"content", "type"}], "page_count"}``;
-    an exception becomes that row's error. Arrow batches of ``batch_rows`` rows bound
-    memory when files are large; select and repartition before this stage.
+    an exception becomes that row's error. Files are hash-partitioned by path into
+    ``partitions`` tasks first (when given) so large files spread out; Arrow batch size
+    (``spark.sql.execution.arrow.maxRecordsPerBatch``) bounds the rows held per batch.
     """
 
-    def __init__(self, fn: ParseFn, version: str, batch_rows: int = 64):
-        self.fn, self.version, self.batch_rows = fn, version, batch_rows
+    def __init__(self, fn: ParseFn, version: str, partitions: int | None = None):
+        self.fn, self.version, self.partitions = fn, version, partitions
 
     def parse(self, files: DataFrame) -> DataFrame:
+        if self.partitions:
+            files = files.repartition(self.partitions, "file_path")
         fn, version = self.fn, self.version
         keep = [c for c in files.columns if c != "content"]
         out_schema = T.StructType(files.select(*keep).schema.fields + [

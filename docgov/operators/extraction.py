@@ -161,15 +161,18 @@ class PandasModel:
     """Adapter for a live model client: ``fn(prompts) -> completions`` per Arrow batch.
 
     Runs once per batch of rows (one client per task), captures a failed batch's error
-    per row, and never fails the job. Materialise its output before scoring: every
-    action over an unmaterialised frame calls the model again.
+    per row, and never fails the job. ``partitions`` spreads prompts over that many tasks
+    (the model's concurrency); Arrow batch size bounds rows per call. Materialise its
+    output before scoring: every action over an unmaterialised frame calls the model again.
     """
 
-    def __init__(self, fn: CompleteFn, endpoint: str):
-        self.fn, self.endpoint = fn, endpoint
+    def __init__(self, fn: CompleteFn, endpoint: str, partitions: int | None = None):
+        self.fn, self.endpoint, self.partitions = fn, endpoint, partitions
 
     def complete(self, prompts: DataFrame, template: str = "template") -> DataFrame:
         fn, endpoint = self.fn, self.endpoint
+        if self.partitions:
+            prompts = prompts.repartition(self.partitions)
         schema = extend(prompts.schema, ("response", "string"), ("error_message", "string"), ("endpoint", "string"))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,6 +19,8 @@ def build_session(master: str | None = None, app_name: str = "docgov", shuffle_p
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.variant.allowDuplicateKeys": "true",
+        # documents reach hundreds of kilobytes; small Arrow batches bound Python worker memory
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -78,3 +78,19 @@ def test_alerts_match_sql(spark, scale):
     root = data_dir(scale)
     assert_same(alerts.evaluate_alerts(spark, root), root, alerts.EVALUATE_ALERTS_SQL)
     assert_same(alerts.fired_alerts(spark, root), root, alerts.FIRED_ALERTS_SQL)
+
+
+def test_namespace_is_a_literal_prefix(spark):
+    rows = [(1, dt.datetime(2024, 1, 30, 12), {"email": "u@x"}, "getTable",
+             {"full_name_arg": "finance_main.fund_docs.t"}, {"status_code": 200}),
+            (2, dt.datetime(2024, 1, 30, 12), {"email": "u@x"}, "getTable",
+             {"full_name_arg": "finance_mainXfund_docs.t"}, {"status_code": 200}),
+            (3, dt.datetime(2024, 1, 30, 12), {"email": "u@x"}, "getTable",
+             {"full_name_arg": "FINANCE_MAIN.FUND_DOCS.T"}, {"status_code": 200}),
+            (4, dt.datetime(2024, 1, 30, 12), {"email": "u@x"}, "getTable",
+             {"full_name_arg": "finance_main.fund_docs_archive.t"}, {"status_code": 200})]
+    log = spark.createDataFrame(rows, "event_id long, event_time timestamp, user_identity struct<email string>, "
+                                      "action_name string, request_params map<string,string>, "
+                                      "response struct<status_code int>")
+    got = [r.table_accessed for r in mon.access_summary(log, "finance_main.fund_docs", "2024-01-31 00:00:00").collect()]
+    assert got == ["finance_main.fund_docs.t"]
