@@ -59,10 +59,6 @@ def gold_expectations(spark: SparkSession, root: str) -> DataFrame:
     return docs.expectation_counts(decoded, ext.gold_rules())
 
 
-def bronze_batch(spark: SparkSession, root: str) -> DataFrame:
-    return docs.bronze(landed_files(spark, root))
-
-
 def refresh_parse_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Files a full refresh must parse again: no successful parse is stored for them."""
     store = silver_parse(spark, root).where("parse_error IS NULL")

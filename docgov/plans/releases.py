@@ -100,7 +100,7 @@ def promote_aliases(spark: SparkSession, root: str, run_id: str | None = None) -
     prepare(spark)
     run_id = run_id or _default_run_id(root, "promote")
     path = f"{job_dir(spark, 'promote_aliases', root)}/alias_events"
-    planned = rel.promote_events(_decisions(spark, root)).cache()
+    planned = rel.promote_events(_decisions(spark, root))
     _append_once(spark, planned, _events(spark, root), path, f"release:{run_id}")
     return planned
 
@@ -111,7 +111,7 @@ def rollback_aliases(spark: SparkSession, root: str, run_id: str | None = None)
     run_id = run_id or _default_run_id(root, "rollback")
     path = f"{job_dir(spark, 'rollback_aliases', root)}/alias_events"
     events = _events(spark, root)
-    moves = rel.rollback_events(rel.current_aliases(events, _versions(spark, root))).cache()
+    moves = rel.rollback_events(rel.current_aliases(events, _versions(spark, root)))
     planned = moves.select("name", F.lit("production").alias("alias"), F.col("to_version").alias("version"),
                            F.lit(1).alias("order"))
     _append_once(spark, planned, events, path, f"rollback:{run_id}")

@@ -16,8 +16,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; a missing table raises an AnalysisException."""
     return spark.read.parquet(table_path(root, name))
-
-
-def distinct_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Drop repeated copies of a row, for tables whose rows equal in ``keys`` are copies."""
-    return df.dropDuplicates(list(keys))
