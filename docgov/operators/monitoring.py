@@ -19,6 +19,18 @@ from docgov.functions.numbers import nan_to_null, round3, share
 from docgov.operators.common import cutoff
 
 
+EVENT_DAY = "event_date"
+
+
+def after(df: DataFrame, time_col: str, bound, day_col: str = EVENT_DAY) -> DataFrame:
+    """Rows with ``time_col > bound``; on a log stored partitioned by ``day_col`` the day
+    predicate prunes whole partitions before the scan."""
+    out = df.where(F.col(time_col) > bound)
+    if day_col in df.columns:
+        out = out.where(F.col(day_col) >= F.to_date(bound))
+    return out
+
+
 def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable[str] | None = None,
                  since=None) -> DataFrame:
     """Project audit events to flat columns, filter, and keep one row per ``event_id``.
@@ -31,7 +43,7 @@ def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable
     """
     df = log
     if since is not None:
-        df = df.where(F.col("event_time") > since)
+        df = after(df, "event_time", since)
     if actions is not None:
         df = df.where(F.col("action_name").isin(list(actions)))
     table = F.try_element_at(F.col("request_params"), F.lit("full_name_arg"))

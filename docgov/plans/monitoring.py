@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docgov.config import DEFAULT_AS_OF, SHARED_NAMESPACE
 from docgov.operators import monitoring as mon
 from docgov.session import prepare
+from docgov.sources import catalog
 from docgov.sources.tables import read_table
 
 
@@ -14,6 +15,16 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "access_log")
 
 
+def store_log_by_day(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Copy the audit log to ``out`` partitioned by event day, for lookbacks that prune days.
+
+    Reports accept the copy in place of ``access_log``: with an ``event_date`` column present
+    their time filters also filter the partition column.
+    """
+    prepare(spark)
+    return catalog.write_by_day(_log(spark, root), "event_time", out)
+
+
 def quality_drift(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Hourly quality trend of gate runs over the last 24 hours with an alert status."""
     prepare(spark)

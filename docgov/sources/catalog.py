@@ -87,3 +87,16 @@ def table_detail(spark: SparkSession, path: str, table_name: str) -> DataFrame:
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("size_bytes"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("num_rows"),
     )
+
+
+def write_by_day(df: DataFrame, time_col: str, path: str, day_col: str = "event_date") -> DataFrame:
+    """Store a log partitioned by the UTC day of ``time_col``; lookback filters then prune days.
+
+    Rows are shuffled by day and a hash of the whole row, so a busy day is written by many
+    tasks rather than one.
+    """
+    dated = df.withColumn(day_col, F.to_date(F.col(time_col)))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if not isinstance(df.schema[c].dataType,
+                                                                                  T.MapType)]), F.lit(16))
+    dated.repartition(F.col(day_col), spread).write.mode("overwrite").partitionBy(day_col).parquet(path)
+    return df.sparkSession.read.parquet(path)

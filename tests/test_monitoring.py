@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 
@@ -94,3 +95,15 @@ def test_namespace_is_a_literal_prefix(spark):
                                       "response struct<status_code int>")
     got = [r.table_accessed for r in mon.access_summary(log, "finance_main.fund_docs", "2024-01-31 00:00:00").collect()]
     assert got == ["finance_main.fund_docs.t"]
+
+
+def test_day_partitioned_log_prunes_and_agrees(spark, small, tmp_path):
+    copy = jobs.store_log_by_day(spark, small, str(tmp_path / "log_by_day"))
+    base = spark.read.parquet(f"{small}/access_log.parquet")
+    for fn in (mon.access_summary, mon.new_accessors, mon.unusual_access, mon.recent_access):
+        a = fn(copy, "finance_main.fund_docs", "2024-01-31 00:00:00")
+        b = fn(base, "finance_main.fund_docs", "2024-01-31 00:00:00")
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    plan = mon.access_summary(copy, "finance_main.fund_docs", "2024-01-31 00:00:00")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-01-30", plan)
