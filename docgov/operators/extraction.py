@@ -247,3 +247,34 @@ def prompt_version_usage(responses: DataFrame, purpose: str = "pipeline") -> Dat
     return (df.groupBy("prompt_name", "prompt_version", F.to_date("requested_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"), F.count("error_message").alias("failed"),
                  F.count_distinct("doc_ref").alias("files")))
+
+
+def document_funnel(files: DataFrame, silver_df: DataFrame, gold_df: DataFrame) -> DataFrame:
+    """Per landing schema (tenant): files landed, parsed, failed to parse, extractable,
+    extracted and failed extraction, counted as distinct files.
+
+    Each input is reduced to one row per (schema, file) with flags before the joins, so
+    the joins are on a unique key; counting is a partial aggregation per schema.
+    """
+    def schema_of(c):
+        return F.split(c, "/").getItem(3)
+
+    landed = files.select(schema_of(F.col("file_path")).alias("schema"), "file_path", "file_size_bytes")
+    parsed = (silver_df.groupBy("file_path")
+              .agg(F.max(F.col("parse_error").isNull()).alias("parsed_ok"),
+                   F.max(F.col("parse_error").isNotNull()).alias("parse_failed"),
+                   F.max(F.col("parse_error").isNull() & (F.length("full_text") > MIN_TEXT_CHARS))
+                   .alias("extractable")))
+    extracted = (gold_df.groupBy("file_path")
+                 .agg(F.max(F.col("extraction_error").isNull()).alias("extracted_ok"),
+                      F.max(F.col("extraction_error").isNotNull()).alias("extract_failed")))
+    joined = landed.join(parsed, "file_path", "left").join(extracted, "file_path", "left")
+
+    def flag(c):
+        return F.count_if(F.coalesce(F.col(c), F.lit(False)))
+
+    return joined.groupBy("schema").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("file_size_bytes") == 0).alias("empty_files"),
+        flag("parsed_ok").alias("parsed"), flag("parse_failed").alias("parse_failed"),
+        flag("extractable").alias("extractable"), flag("extracted_ok").alias("extracted"),
+        flag("extract_failed").alias("extract_failed"))

@@ -217,3 +217,12 @@ def text_length_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFram
     agg = ok.groupBy("schema").agg(F.count(F.lit(1)).alias("docs"), q.alias("q"))
     return agg.select("schema", "docs", F.col("q")[0].cast("bigint").alias("p50"),
                       F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
+
+
+def gate_pass_rate_daily(history: DataFrame) -> DataFrame:
+    """Per pipeline and UTC day: gate runs, passed runs, pass rate and the lowest correctness mean."""
+    return (history.groupBy("pipeline", F.to_date("eval_timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("runs"), F.count_if("gate_passed").alias("passed"),
+                 F.min(nan_to_null(F.col("avg_correctness"))).alias("min_correctness"))
+            .withColumn("pass_rate", round3(share(F.col("passed"), F.col("runs"))))
+            .select("pipeline", "day", "runs", "passed", "pass_rate", "min_correctness"))

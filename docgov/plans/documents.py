@@ -124,6 +124,11 @@ def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return mon.text_length_quantiles(silver_parse(spark, root))
 
 
+def document_funnel_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing schema: how many files landed, parsed, were extractable and extracted."""
+    return ext.document_funnel(landed_files(spark, root), silver_parse(spark, root), gold_extract(spark, root))
+
+
 def parse_documents(spark: SparkSession, root: str) -> DataFrame:
     """Parse landed bytes with the built-in text/HTML parser: elements, pages or an error per file."""
     prepare(spark)

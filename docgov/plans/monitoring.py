@@ -31,6 +31,12 @@ def quality_drift(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return mon.quality_drift(read_table(spark, root, "gate_history"), as_of)
 
 
+def gate_pass_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gate runs, passes and pass rate per pipeline over the whole history."""
+    prepare(spark)
+    return mon.gate_pass_rate_daily(read_table(spark, root, "gate_history"))
+
+
 def blocked_promotions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Blocked prompt promotions of the last 24 hours, always one row."""
     prepare(spark)
@@ -164,3 +170,9 @@ WITH c AS (SELECT table_accessed, count(*) AS events FROM {_EVENTS}
            WHERE action_name IN {_READS} AND table_accessed IS NOT NULL GROUP BY ALL)
 SELECT table_accessed, events FROM c WHERE events >= (SELECT sum(events) FROM c) * 0.01
 """
+GATE_PASS_RATE_DAILY_SQL = f"""
+SELECT pipeline, CAST(eval_timestamp AS DATE) AS day, count(*) AS runs, count_if(gate_passed) AS passed,
+       {_r3('count_if(gate_passed) / count(*)')} AS pass_rate,
+       min(avg_correctness) FILTER (WHERE NOT isnan(avg_correctness)) AS min_correctness
+FROM gate_history GROUP BY ALL
+"""

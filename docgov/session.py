@@ -35,10 +35,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job relies on to an existing session.
 
     Model responses may repeat a key; the last value wins, so JSON parsing into
-    variants must accept duplicate keys. Times are read and bucketed in UTC.
+    variants must accept duplicate keys. Times are read and bucketed in UTC, and adaptive
+    execution is on.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # adaptive execution: runtime broadcast from measured sizes, partition coalescing, skew joins
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 

@@ -78,3 +78,36 @@ def test_storage_detail_counts_rows(spark, small):
     for t in ("client_documents", "access_log", "landed_files"):
         assert got[t].num_rows == len(pd.read_parquet(f"{small}/{t}.parquet", columns=[]).index)
         assert got[t].num_files >= 1 and got[t].size_bytes > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_gate_pass_rate_daily_matches_sql(spark, scale):
+    from docgov.plans import monitoring
+    from tests.oracle import assert_same
+    root = data_dir(scale)
+    assert_same(monitoring.gate_pass_rate_daily(spark, root), root, monitoring.GATE_PASS_RATE_DAILY_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_document_funnel_matches_brute_force(spark, scale):
+    from tests.test_extraction import _silver
+    root = data_dir(scale)
+    files = pd.read_parquet(f"{root}/landed_files.parquet", columns=["file_path", "file_size_bytes"])
+    silver = _silver(root)
+    gold = doc_jobs.gold_extract(spark, root).select("file_path", "extraction_error").collect()
+    want = {}
+    for f in files.itertuples():
+        schema = f.file_path.split("/")[3]
+        mine = [s for s in silver if s[0] == f.file_path]
+        g = [r for r in gold if r.file_path == f.file_path]
+        row = want.setdefault(schema, [0] * 7)
+        row[0] += 1
+        row[1] += f.file_size_bytes == 0
+        row[2] += any(s[3] is None for s in mine)
+        row[3] += any(s[3] is not None for s in mine)
+        row[4] += any(s[3] is None and len(s[2]) > 50 for s in mine)
+        row[5] += any(r.extraction_error is None for r in g)
+        row[6] += any(r.extraction_error is not None for r in g)
+    got = {r.schema: [r.files, r.empty_files, r.parsed, r.parse_failed, r.extractable, r.extracted,
+                      r.extract_failed] for r in doc_jobs.document_funnel_by_tenant(spark, root).collect()}
+    assert got == want
