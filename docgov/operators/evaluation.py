@@ -134,16 +134,22 @@ def fact_met(m: Column, fact: Column) -> Column:
                                lambda a: F.lower(J.trim_ws(a)) == F.lower(J.trim_ws(value))), F.lit(False))
 
 
-def fact_correctness(pairs: DataFrame) -> DataFrame:
-    """Per pair: facts, facts met and ``yes`` when the response states every fact."""
+KEYS = ("doc_id", "prompt_name", "prompt_version")
+
+
+def correctness_columns() -> list[Column]:
+    """Facts, facts met and the correctness verdict of a pair row."""
     facts = F.col("expected_facts")
     usable = F.col("facts_valid") & (F.size(facts) > 0)
     met = F.size(F.filter(facts, lambda f: fact_met(F.col("_m"), f) & F.col("_m").isNotNull()))
-    return pairs.select(
-        "doc_id", "prompt_name", "prompt_version",
-        F.when(usable, F.size(facts)).cast("int").alias("facts"),
-        F.when(usable, met).cast("int").alias("facts_met"),
-        F.when(usable, yes_no(met == F.size(facts))).alias("correctness"))
+    return [F.when(usable, F.size(facts)).cast("int").alias("facts"),
+            F.when(usable, met).cast("int").alias("facts_met"),
+            F.when(usable, yes_no(met == F.size(facts))).alias("correctness")]
+
+
+def fact_correctness(pairs: DataFrame) -> DataFrame:
+    """Per pair: facts, facts met and ``yes`` when the response states every fact."""
+    return pairs.select(*KEYS, *correctness_columns())
 
 
 def _string_value(v: Column) -> Column:
@@ -156,8 +162,8 @@ def iso_date(c: Column) -> Column:
                       F.lit(False))
 
 
-def guideline_checks(pairs: DataFrame) -> DataFrame:
-    """The five offline guideline rules per pair and the overall verdict."""
+def guideline_columns() -> list[Column]:
+    """The five offline guideline rules of a pair row and the overall verdict."""
     obj, m = F.col("_obj"), F.col("_m")
     has_obj = obj.isNotNull()
     checked = F.filter(F.col("requested"), lambda k: ~k.isin(*SOURCE_EXEMPT))
@@ -175,18 +181,21 @@ def guideline_checks(pairs: DataFrame) -> DataFrame:
         "nulls_not_omitted": has_obj & F.coalesce(omitted, F.lit(False)),
         "bare_rating": has_obj & F.coalesce(bare, F.lit(False)),
     }
-    cols = [F.coalesce(c, F.lit(False)).alias(n) for n, c in rules.items()]
-    out = pairs.select("doc_id", "prompt_name", "prompt_version", *cols)
-    return out.withColumn("guidelines", yes_no(F.col("valid_json") & F.col("from_source") & F.col("iso_dates")
-                                                & F.col("nulls_not_omitted") & F.col("bare_rating")))
+    rules = {n: F.coalesce(c, F.lit(False)) for n, c in rules.items()}
+    every = rules["valid_json"]
+    for name in GUIDELINE_RULES[1:]:
+        every = every & rules[name]
+    return [c.alias(n) for n, c in rules.items()] + [yes_no(every).alias("guidelines")]
+
+
+def guideline_checks(pairs: DataFrame) -> DataFrame:
+    """The five offline guideline rules per pair and the overall verdict."""
+    return pairs.select(*KEYS, *guideline_columns())
 
 
 def scored_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs with both verdicts and the guideline rule columns (one row per pair)."""
-    c = fact_correctness(pairs)
-    g = guideline_checks(pairs)
-    keys = ["doc_id", "prompt_name", "prompt_version"]
-    return c.join(g, keys)
+    """Pairs with both verdicts and the guideline rule columns, in one projection."""
+    return pairs.select(*KEYS, *correctness_columns(), *guideline_columns())
 
 
 def aggregate_scores(results: DataFrame, scorer: str, by: list[str] | None = None) -> DataFrame:
