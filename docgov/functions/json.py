@@ -54,9 +54,12 @@ def is_json_null(v: Column) -> Column:
 
 def as_text(v: Column) -> Column:
     """A value as text: strings unchanged, JSON null as SQL null, others as compact JSON."""
-    return (F.when(v.isNull() | is_json_null(v), F.lit(None))
-            .when(variant_type(v) == "STRING", F.call_function("variant_get", v, F.lit("$"), F.lit("string")))
-            .otherwise(F.to_json(v)))
+    return F.call_function("try_variant_get", v, F.lit("$"), F.lit("string"))
+
+
+def field_text(v: Column, key: str) -> Column:
+    """The member ``key`` of an object as text (see :func:`as_text`); null when absent."""
+    return F.call_function("try_variant_get", v, F.lit(f"$.{key}"), F.lit("string"))
 
 
 def as_display(v: Column) -> Column:

@@ -24,8 +24,6 @@ MALFORMED = "malformed response"
 
 
 RESPONSE_COLUMNS = ("response", "error_message", "prompt_name", "prompt_version", "endpoint")
-# What gold needs of a response.
-GOLD_RESPONSE_COLUMNS = ("response", "error_message", "prompt_version")
 
 
 def latest_responses(responses: DataFrame, keys: list[str], purpose: str | None = None,
@@ -53,54 +51,74 @@ def normalize_responses(responses: DataFrame) -> DataFrame:
 
 
 def decode_response(df: DataFrame, response: str = "response", error: str = "error_message") -> DataFrame:
-    """Add ``_cleaned`` (fence-free text), ``_obj`` (the response as a JSON object or null)
-    and ``extraction_error`` (the call's error, or ``malformed response``)."""
-    cleaned = strip_code_fence(F.col(response))
-    staged = df.withColumn("_cleaned", cleaned).withColumn("_v", J.parse_variant(J.trim_ws(F.col("_cleaned"))))
-    obj = F.when(J.is_object(F.col("_v")), F.col("_v"))
-    staged = staged.withColumn("_obj", obj)
-    err = F.when(F.col(error).isNotNull(), F.col(error)).when(F.col("_obj").isNull(), F.lit(MALFORMED))
-    return staged.withColumn("extraction_error", err).drop("_v")
+    """Add ``_cleaned`` (fence-free text), ``_v`` (the single JSON value, or null),
+    ``_valid`` (a JSON object from a call without error) and ``extraction_error``.
+
+    Each step is its own column referring to the previous one once, so the parse runs
+    once per row.
+    """
+    staged = (df.withColumn("_cleaned", strip_code_fence(F.col(response)))
+              .withColumn("_t", J.trim_ws(F.col("_cleaned")))
+              .withColumn("_v", J.parse_variant(F.col("_t")))
+              .withColumn("_is_obj", J.is_object(F.col("_v"))))
+    err = F.when(F.col(error).isNotNull(), F.col(error)).when(~F.col("_is_obj"), F.lit(MALFORMED))
+    return (staged.withColumn("extraction_error", err)
+            .withColumn("_valid", F.col("_is_obj") & F.col(error).isNull())
+            .drop("_t", "_is_obj"))
 
 
-def entity_columns(obj: Column, error: Column) -> list[Column]:
+def entity_columns(v: Column, error: Column) -> list[Column]:
     """The nine entity fields of a decoded object; all null when the row has an error."""
     cols = []
     for name in ENTITY_FIELDS:
-        v = J.field(obj, name)
-        value = J.as_int_rating(v) if name == "risk_rating" else J.as_text(v)
+        if name == "risk_rating":
+            value = J.as_int_rating(J.field(v, name))
+        else:
+            value = J.field_text(v, name)
         cols.append(F.when(error.isNull(), value).cast("int" if name == "risk_rating" else "string").alias(name))
     return cols
 
 
+def decoded_responses(responses: DataFrame, purpose: str | None = "pipeline") -> DataFrame:
+    """The latest response per document, decoded into entity fields and an error.
+
+    Every response row is decoded before the latest one per ``doc_ref`` is picked, so a
+    later filter on a decoded column stops at the aggregation instead of re-running the
+    decode inside the filter.
+    """
+    df = responses if purpose is None else responses.where(F.col("purpose") == purpose)
+    decoded = decode_response(df.select("doc_ref", "requested_at", "response_id", "prompt_version", "response",
+                                        "error_message"))
+    fields = entity_columns(F.col("_v"), F.col("extraction_error"))
+    row = F.struct("requested_at", "response_id", F.col("prompt_version").cast("int").alias("prompt_version"),
+                   "extraction_error", "_valid", *fields)
+    return decoded.groupBy("doc_ref").agg(F.max(row).alias("r")).select("doc_ref", "r.*")
+
+
 def gold_rules() -> dict[str, Column]:
     """Gold quality rules, evaluated before the decoded object is flattened away."""
     return {
-        "valid_extraction": F.col("_obj").isNotNull() & F.col("error_message").isNull(),
+        "valid_extraction": F.col("_valid"),
         "no_extract_error": F.col("extraction_error").isNull(),
     }
 
 
 def gold_with_decoded(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
-    """Extractable silver rows joined to their model response and decoded (rules still evaluable)."""
+    """Extractable silver rows joined to their decoded latest response (rules still evaluable)."""
     ready = extractable(silver_df).select("file_path", "full_text", "page_count", "parsed_at")
-    resp = responses.select("doc_ref", "prompt_version", "requested_at", "response", "error_message")
-    joined = ready.join(resp, ready["file_path"] == resp["doc_ref"], "inner").drop("doc_ref")
-    return decode_response(joined)
+    return ready.join(responses, ready["file_path"] == responses["doc_ref"], "inner").drop("doc_ref")
 
 
 def flatten_gold(decoded: DataFrame) -> DataFrame:
-    err = F.col("extraction_error")
-    return decoded.select("file_path", "full_text", *entity_columns(F.col("_obj"), err), "extraction_error",
-                          F.col("prompt_version").cast("int").alias("prompt_version"), "page_count", "parsed_at",
-                          F.col("requested_at").alias("extracted_at"))
+    return decoded.select("file_path", "full_text", *ENTITY_FIELDS, "extraction_error", "prompt_version",
+                          "page_count", "parsed_at", F.col("requested_at").alias("extracted_at"))
 
 
 def gold(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
     """Typed entity fields per extractable document from its latest model response.
 
-    ``responses`` has one row per document (``doc_ref``), as :func:`latest_responses` or a
-    model backend gives it; the extractable filter runs before any model request.
+    ``responses`` is :func:`decoded_responses` output (one row per ``doc_ref``); the
+    extractable filter runs before any model request.
     """
     return flatten_gold(gold_with_decoded(silver_df, responses))
 

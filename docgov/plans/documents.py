@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from docgov.config import DEFAULT_AS_OF
 from docgov.operators import documents as docs
 from docgov.operators import extraction as ext
-from docgov.operators.extraction import GOLD_RESPONSE_COLUMNS
 from docgov.operators import governance as gov
 from docgov.operators import monitoring as mon
 from docgov.session import prepare
@@ -28,9 +27,8 @@ def parser(spark: SparkSession, root: str) -> docs.StoredParser:
 
 
 def pipeline_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Latest stored pipeline response per file."""
-    return ext.latest_responses(read_table(spark, root, "model_responses"), ["doc_ref"], purpose="pipeline",
-                                carry=GOLD_RESPONSE_COLUMNS)
+    """Latest stored pipeline response per file, decoded."""
+    return ext.decoded_responses(read_table(spark, root, "model_responses"), purpose="pipeline")
 
 
 def silver_with_parse(spark: SparkSession, root: str) -> DataFrame:
