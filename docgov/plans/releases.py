@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docgov.config import SHARED_NAMESPACE
@@ -87,22 +87,28 @@ def promotion_decisions(spark: SparkSession, root: str, min_correctness: float =
                                                            "decision", "reason")
 
 
-def _append_once(spark: SparkSession, planned: DataFrame, events: DataFrame, path: str, run_tag: str) -> None:
-    """Append planned alias moves with fresh seq numbers, unless this run already appended."""
+def _append_once(spark: SparkSession, planned: DataFrame, events: DataFrame, path: str, run_tag: str) -> DataFrame:
+    """Append planned alias moves with fresh seq numbers, unless this run already appended;
+    returns the events this run appended, read back from the table."""
     done = catalog.read_or_empty(spark, path, ALIAS_EVENTS).where(F.col("changed_by") == run_tag)
-    if not done.isEmpty():
-        return
-    catalog.append_table(rel.with_sequence(planned, events, run_tag), path, ALIAS_EVENTS)
+    if done.isEmpty():
+        catalog.append_table(rel.with_sequence(planned, events, run_tag), path, ALIAS_EVENTS)
+    return spark.read.schema(ALIAS_EVENTS).parquet(path).where(F.col("changed_by") == run_tag)
+
+
+def _with_order(appended: DataFrame) -> DataFrame:
+    """name, alias, version and the move's order within its name (by seq)."""
+    w = Window.partitionBy("name").orderBy("seq")
+    return appended.select("name", "alias", "version", F.row_number().over(w).cast("int").alias("order"))
 
 
 def promote_aliases(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Apply PROMOTE decisions as alias moves, appended in one write; returns the planned moves."""
+    """Apply PROMOTE decisions as alias moves, appended in one write; returns the moves appended."""
     prepare(spark)
     run_id = run_id or _default_run_id(root, "promote")
     path = f"{job_dir(spark, 'promote_aliases', root)}/alias_events"
     planned = rel.promote_events(_decisions(spark, root))
-    _append_once(spark, planned, _events(spark, root), path, f"release:{run_id}")
-    return planned
+    return _with_order(_append_once(spark, planned, _events(spark, root), path, f"release:{run_id}"))
 
 
 def rollback_aliases(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -111,11 +117,13 @@ def rollback_aliases(spark: SparkSession, root: str, run_id: str | None = None)
     run_id = run_id or _default_run_id(root, "rollback")
     path = f"{job_dir(spark, 'rollback_aliases', root)}/alias_events"
     events = _events(spark, root)
-    moves = rel.rollback_events(rel.current_aliases(events, _versions(spark, root)))
-    planned = moves.select("name", F.lit("production").alias("alias"), F.col("to_version").alias("version"),
-                           F.lit(1).alias("order"))
-    _append_once(spark, planned, events, path, f"rollback:{run_id}")
-    return moves
+    current = rel.current_aliases(events, _versions(spark, root))
+    planned = rel.rollback_events(current).select(
+        "name", F.lit("production").alias("alias"), F.col("to_version").alias("version"), F.lit(1).alias("order"))
+    appended = _append_once(spark, planned, events, path, f"rollback:{run_id}")
+    before = current.where(F.col("alias") == "production").select("name", F.col("version").alias("from_version"))
+    return (appended.join(before, "name", "left")
+            .select("name", F.col("from_version").cast("int"), F.col("version").cast("int").alias("to_version")))
 
 
 def alias_history_asof(spark: SparkSession, root: str) -> DataFrame:
