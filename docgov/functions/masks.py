@@ -53,3 +53,18 @@ MASK_BY_TAG = {
     "pii_phone": mask_phone,
     "pii_reference": mask_reference,
 }
+
+
+# SQL bodies of the policy functions, for SQL users; each equals the Column function above.
+SQL_FUNCTIONS = {
+    "mask_email": ("e STRING", "STRING", "concat(substring(e, 1, 1), '***@***.', substring_index(e, '.', -1))"),
+    "mask_phone": ("p STRING", "STRING", "concat(substring(p, 1, 4), '-**-****-****')"),
+    "mask_reference": ("r STRING", "STRING", "concat(substring(r, 1, 3), '***-****-***')"),
+    "in_uk_eu": ("j STRING", "BOOLEAN", "j IN ('UK', 'EU')"),
+}
+
+
+def register_sql_functions(spark) -> None:
+    """Define the policy functions as temporary SQL functions of the session."""
+    for name, (params, returns, body) in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")

@@ -85,3 +85,24 @@ def test_strict_email_mask_hides_malformed(spark):
     df = spark.createDataFrame([("pat@fund.example.uk",), ("nodot",), ("a.b@host",), (None,)], "e string")
     got = [r[0] for r in df.select(strict_mask_email("e")).collect()]
     assert got == ["p***@***.uk", "***", "***", None]
+
+
+def test_sql_functions_equal_column_functions(spark, small):
+    from docgov.functions.masks import register_sql_functions
+    register_sql_functions(spark)
+    base = spark.read.parquet(f"{small}/client_documents.parquet")
+    base.createOrReplaceTempView("register_for_sql")
+    via_sql = spark.sql("SELECT doc_id, mask_email(client_email) AS e, mask_phone(client_phone) AS p, "
+                        "mask_reference(reference_number) AS r, in_uk_eu(jurisdiction) AS k FROM register_for_sql")
+    via_cols = base.select("doc_id", mask_email("client_email").alias("e"), mask_phone("client_phone").alias("p"),
+                           mask_reference("reference_number").alias("r"),
+                           in_jurisdictions("jurisdiction").alias("k"))
+    assert sorted(map(tuple, via_sql.collect()), key=str) == sorted(map(tuple, via_cols.collect()), key=str)
+
+
+def test_entitlement_defaults_to_current_user(spark, small):
+    grants = spark.createDataFrame([(spark.sql("SELECT current_user()").first()[0].upper(), "UK")],
+                                   "user_email string, jurisdiction string")
+    base = spark.read.parquet(f"{small}/client_documents.parquet")
+    got = gov.filter_by_entitlement(base, grants)
+    assert got.count() == base.where("jurisdiction = 'UK'").count()
