@@ -240,9 +240,12 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def pii_findings(gold_df: DataFrame, text: str = "full_text") -> DataFrame:
     """Rows whose text still holds e-mail addresses or phone numbers, with counts of each."""
-    counted = gold_df.select("file_path", "parsed_at",
-                             F.regexp_count(F.col(text), F.lit(EMAIL_PATTERN)).cast("bigint").alias("emails"),
-                             F.regexp_count(F.col(text), F.lit(PHONE_PATTERN)).cast("bigint").alias("phones"))
+    t = F.col(text)
+    # a match needs an '@' (e-mail) or a '+' (phone); texts without one skip the regex scan
+    emails = F.when(F.instr(t, "@") > 0, F.regexp_count(t, F.lit(EMAIL_PATTERN))).otherwise(F.lit(0))
+    phones = F.when(F.instr(t, "+") > 0, F.regexp_count(t, F.lit(PHONE_PATTERN))).otherwise(F.lit(0))
+    counted = gold_df.select("file_path", "parsed_at", emails.cast("bigint").alias("emails"),
+                             phones.cast("bigint").alias("phones"))
     return counted.where((F.col("emails") > 0) | (F.col("phones") > 0))
 
 
