@@ -83,15 +83,19 @@ def registered_versions(versions: DataFrame) -> DataFrame:
             .select("name", "version", "template", required_fields(F.col("template")).alias("requested")))
 
 
-def render_prompts(corpus: DataFrame, versions: DataFrame) -> DataFrame:
+def render_prompts(corpus: DataFrame, versions: DataFrame, salt_buckets: int = 16) -> DataFrame:
     """Every registered version of a suite's prompt, rendered with each of the suite's documents.
 
-    The join on suite name is the product the job asks for; AQE splits a hot suite's
-    partition across tasks (skew join).
+    The join on suite name is the product the job asks for. A suite may hold a large share
+    of the corpus, so documents carry a hash salt and each version is replicated into every
+    salt bucket: the join key (suite, salt) spreads a hot suite over ``salt_buckets`` tasks,
+    at the cost of ``salt_buckets`` copies of the (much smaller) version table.
     """
-    docs = corpus.dropDuplicates(["doc_id"]).select("doc_id", "suite", "parsed_text")
-    vers = versions.dropDuplicates(["name", "version"]).select("name", "version", "template")
-    pairs = docs.join(vers, docs["suite"] == vers["name"], "inner")
+    docs = (corpus.dropDuplicates(["doc_id"]).select("doc_id", "suite", "parsed_text")
+            .withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(salt_buckets)).cast("int")))
+    vers = (versions.dropDuplicates(["name", "version"]).select("name", "version", "template")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+    pairs = docs.join(vers, (docs["suite"] == vers["name"]) & (docs["_salt"] == vers["_salt"]), "inner")
     return pairs.select("doc_id", F.col("name").alias("prompt_name"), F.col("version").alias("prompt_version"),
                         render_prompt(F.col("template"), F.col("parsed_text")).alias("prompt"), "template")
 
