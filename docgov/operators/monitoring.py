@@ -31,35 +31,39 @@ def after(df: DataFrame, time_col: str, bound, day_col: str = EVENT_DAY) -> Data
     return out
 
 
+EVENT_COLUMNS = ("event_time", "action_name", "user_email", "table_accessed", "schema_accessed", "status_code")
+
+
 def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable[str] | None = None,
-                 since=None) -> DataFrame:
+                 since=None, columns: Iterable[str] = EVENT_COLUMNS) -> DataFrame:
     """Project audit events to flat columns, filter, and keep one row per ``event_id``.
 
-    Events delivered twice are identical rows (the log's promise), which the de-duplication
-    relies on.
-
     ``namespace`` is a literal, case-sensitive prefix of the three-part table name
-    (``<namespace>.``); an underscore is not a wildcard.
+    (``<namespace>.``); an underscore is not a wildcard. Only ``columns`` (plus
+    ``event_id``) are kept, so the de-duplication shuffles no more than the report needs.
+    Events delivered twice are identical rows (the log's promise), which the
+    de-duplication relies on.
     """
     df = log
     if since is not None:
         df = after(df, "event_time", since)
     if actions is not None:
         df = df.where(F.col("action_name").isin(list(actions)))
-    table = F.try_element_at(F.col("request_params"), F.lit("full_name_arg"))
-    df = df.select(
-        "event_id", "event_time", "action_name",
-        F.col("user_identity.email").alias("user_email"),
-        table.alias("table_accessed"),
-        F.try_element_at(F.col("request_params"), F.lit("schema_name_arg")).alias("schema_accessed"),
-        F.col("response.status_code").alias("status_code"),
-    )
+    flat = {
+        "event_time": F.col("event_time"),
+        "action_name": F.col("action_name"),
+        "user_email": F.col("user_identity.email"),
+        "table_accessed": F.try_element_at(F.col("request_params"), F.lit("full_name_arg")),
+        "schema_accessed": F.try_element_at(F.col("request_params"), F.lit("schema_name_arg")),
+        "status_code": F.col("response.status_code"),
+    }
+    df = df.select("event_id", *[flat[c].alias(c) for c in flat])
     if namespace is not None:
         df = df.where(F.col("table_accessed").startswith(namespace + "."))
     # Rows sharing an event_id are identical copies, so a distinct over the projected
     # columns keeps one per event; it plans as a hash aggregate, where de-duplicating on
     # event_id alone would sort to carry the other columns along.
-    return df.distinct()
+    return df.select("event_id", *columns).distinct()
 
 
 def quality_drift(history: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
@@ -100,7 +104,8 @@ def blocked_promotions(audit: DataFrame, as_of: str, hours: int = 24) -> DataFra
 def access_summary(log: DataFrame, namespace: str, as_of: str, hours: int = 24,
                    actions: Iterable[str] = READ_ACTIONS) -> DataFrame:
     """Reads of the namespace's tables per user, action and table over the lookback."""
-    ev = audit_events(log, namespace, actions, since=cutoff(as_of, f"{hours} HOURS"))
+    ev = audit_events(log, namespace, actions, since=cutoff(as_of, f"{hours} HOURS"),
+                      columns=("event_time", "action_name", "user_email", "table_accessed"))
     return (ev.groupBy("user_email", "action_name", "table_accessed")
             .agg(F.count(F.lit(1)).alias("access_count"), F.min("event_time").alias("first_access"),
                  F.max("event_time").alias("last_access")))
@@ -136,7 +141,8 @@ def new_accessors(log: DataFrame, namespace: str, as_of: str, hours: int = 24,
     an anti join of recent pairs against all earlier history.
     """
     edge = cutoff(as_of, f"{hours} HOURS")
-    ev = audit_events(log, namespace, actions).where(F.col("user_email").isNotNull())
+    ev = audit_events(log, namespace, actions, columns=("event_time", "user_email", "table_accessed")) \
+        .where(F.col("user_email").isNotNull())
     recent = F.col("event_time") > edge
     pairs = (ev.groupBy("user_email", "table_accessed")
              .agg(F.count_if(recent).alias("access_count"), F.count_if(~recent).alias("_earlier"),
@@ -153,7 +159,8 @@ def unusual_access(log: DataFrame, namespace: str, as_of: str, factor: int = 3,
     access are skipped.
     """
     day = cutoff(as_of, "24 HOURS")
-    ev = audit_events(log, namespace, actions, since=cutoff(as_of, "8 DAYS")).where(F.col("user_email").isNotNull())
+    ev = audit_events(log, namespace, actions, since=cutoff(as_of, "8 DAYS"),
+                      columns=("event_time", "user_email", "table_accessed")).where(F.col("user_email").isNotNull())
     recent = F.col("event_time") > day
     pairs = (ev.groupBy("user_email", "table_accessed")
              .agg(F.count_if(recent).alias("recent_count"), F.count_if(~recent).alias("prior_count")))
@@ -164,7 +171,8 @@ def unusual_access(log: DataFrame, namespace: str, as_of: str, factor: int = 3,
 def access_denied_summary(log: DataFrame) -> DataFrame:
     """Denied (403) events per user and object over the whole log."""
     denied = log.where(F.col("response.status_code") == 403)
-    ev = audit_events(denied).select(
+    ev = audit_events(denied, columns=("user_email", "table_accessed", "schema_accessed", "event_time",
+                                       "action_name")).select(
         "user_email", F.coalesce("table_accessed", "schema_accessed").alias("object"), "event_time", "action_name")
     return (ev.groupBy("user_email", "object")
             .agg(F.count(F.lit(1)).alias("denied"), F.min("event_time").alias("first_denied"),
@@ -202,7 +210,8 @@ def busiest_tables(log: DataFrame, min_share: float = 0.01, actions: Iterable[st
     Counts per table are partial-aggregated, so only one small row per table and task
     crosses the shuffle; the total is a one-row aggregate joined to every table.
     """
-    ev = audit_events(log, None, actions).where(F.col("table_accessed").isNotNull()).select("table_accessed")
+    ev = (audit_events(log, None, actions, columns=("table_accessed",))
+          .where(F.col("table_accessed").isNotNull()).select("table_accessed"))
     counts = ev.groupBy("table_accessed").agg(F.count(F.lit(1)).alias("events"))
     total = counts.agg(F.sum("events").alias("_n"))
     return (counts.crossJoin(F.broadcast(total)).where(F.col("events") >= F.col("_n") * F.lit(min_share))
