@@ -142,7 +142,8 @@ def test_set_aliases_flags_unknown_versions(spark):
                                    "changed_by string")
     changes = spark.createDataFrame([("p", "staging", 1), ("p", "production", 7)],
                                     "name string, alias string, version int")
-    out = {(r.alias, r.version): (r.known, r.seq > 5) for r in rel.set_aliases(changes, versions, events, "t").collect()}
+    moves = rel.set_aliases(changes, versions, events, "t").collect()
+    out = {(r.alias, r.version): (r.known, r.seq > 5) for r in moves}
     assert out == {("staging", 1): (True, True), ("production", 7): (False, True)}
 
 
