@@ -89,3 +89,53 @@ def test_label_lines_agree_with_rules(spark, texts):
     for t, row in zip(texts, got):
         want = _label_fields(t)
         assert {k: row[k] for k in keys} == {k: want[k] for k in keys}, repr(t)
+
+
+FIELD_NAMES = ["fund_name", "isin", "risk_rating", "doc_date", "doc_type"]
+field_values = st.one_of(st.none(), st.sampled_from(["Alpha Fund", "alpha fund ", "LU0000000001", "2024-02-30",
+                                                     "2024-02-29", "7", "x7"]),
+                         st.integers(0, 9), st.floats(0, 9, allow_nan=False).map(lambda f: round(f, 1)))
+
+
+@st.composite
+def scored_inputs(draw):
+    """A made-up document, its facts and a model response."""
+    obj = draw(st.dictionaries(st.sampled_from(FIELD_NAMES), field_values, max_size=5))
+    response = json.dumps(obj) if draw(st.integers(0, 4)) else draw(st.sampled_from(["oops", "[1]", None]))
+    facts = draw(st.lists(st.builds(lambda f, v, w: f"{f} is {v}" + (f" or {w}" if w else ""),
+                                    st.sampled_from(FIELD_NAMES), st.sampled_from(["Alpha Fund", "7", "2024-02-29"]),
+                                    st.sampled_from(["", "alpha FUND", "7.0"])), max_size=4))
+    facts_text = json.dumps(facts) if draw(st.integers(0, 5)) else "['not json']"
+    requested = draw(st.lists(st.sampled_from(FIELD_NAMES), max_size=4, unique=True))
+    template = "T\nRequired fields:\n" + "".join(f"- {r}\n" for r in requested) + "Document:\n{{doc_text}}" \
+        if requested else "T\nDocument:\n{{doc_text}}"
+    text = draw(st.sampled_from(["Fund Name: Alpha Fund\nRisk Rating: 7", "nothing here", "ALPHA FUND LU0000000001"]))
+    error = "Rate limit exceeded" if response is None else None
+    return response, error, facts_text, template, text
+
+
+@SETTINGS
+@given(st.lists(scored_inputs(), min_size=1, max_size=15))
+def test_scorers_agree_with_rules(spark, batch):
+    from docgov.functions.text import required_fields
+    from docgov.operators import evaluation as ev
+    from tests import reference_eval as ref
+    rows = [(f"d{i}", "p", 1, r, e, f, t, x) for i, (r, e, f, t, x) in enumerate(batch)]
+    df = spark.createDataFrame(rows, "doc_id string, prompt_name string, prompt_version int, response string, "
+                                     "error_message string, facts_text string, template string, parsed_text string")
+    facts, valid = ev.decode_facts(F.col("facts_text"))
+    pairs = ev.decode_pair_response(df.select("*", facts.alias("expected_facts"), valid.alias("facts_valid"),
+                                              required_fields(F.col("template")).alias("requested")))
+    got = {r.doc_id: r for r in ev.scored_pairs(pairs).collect()}
+    requested = {r.doc_id: r.requested for r in pairs.select("doc_id", "requested").collect()}
+    for doc_id, response, error, facts_text, template, text in [(r[0], r[3], r[4], r[5], r[6], r[7]) for r in rows]:
+        failed = error is not None or response is None
+        cleaned = None if failed else ref.fence(response)
+        ok, value = ref.loads(cleaned)
+        p = dict(facts=ref.decode_facts(facts_text), obj=value if ok and isinstance(value, dict) else None,
+                 is_json=ok, template=template, text=text)
+        row = got[doc_id]
+        assert requested[doc_id] == ref.required(template)
+        assert (row.facts, row.facts_met, row.correctness) == ref.correctness(p), (response, facts_text)
+        want = ref.guidelines(p)
+        assert {k: row[k] for k in want} == want, (response, template, text)
