@@ -1,8 +1,10 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m docgov.cli --job docgov.plans.monitoring:access_summary \\
+    python -m docgov.cli --job docgov.plans.monitoring:access_summary \\
         --root s3a://bucket/tables --out s3a://bucket/reports/access_summary
 
+(or ``spark-submit docgov/cli.py ...`` with the package on the Python path).
+
 ``--job`` names a function ``module:function`` taking ``(spark, root)``; ``--param k=v``
 passes keyword parameters as text.
 """
