@@ -196,7 +196,12 @@ def evaluate_alerts(drift: DataFrame, failures: DataFrame, blocks: DataFrame) ->
 
 
 def approx_distinct_readers(log: DataFrame, actions: Iterable[str] = READ_ACTIONS, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct readers per table and UTC day (HyperLogLog++, mergeable partial sketches)."""
+    """Estimated distinct readers per table and UTC day (HyperLogLog++, mergeable partial sketches).
+
+    ``rsd`` 0.01 (16384 registers, about 12 KB per group) keeps each estimate well inside a 5%
+    bound (about six standard errors); a coarser sketch (0.02) already missed it on test data.
+    Small counts are estimated by linear counting, which is close to exact.
+    """
     ev = (log.where(F.col("action_name").isin(list(actions)))
           .select(F.try_element_at(F.col("request_params"), F.lit("full_name_arg")).alias("table_accessed"),
                   F.to_date("event_time").alias("day"), F.col("user_identity.email").alias("email"))

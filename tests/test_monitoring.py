@@ -59,8 +59,9 @@ def test_alert_thresholds_test_rounded_values(spark):
                    ("blocked_promotions", 0.0): False}
 
 
-def test_approx_distinct_readers_within_error(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approx_distinct_readers_within_error(spark, scale):
+    root = data_dir(scale)
     got = {(r.table_accessed, r.day): r.readers for r in jobs.approx_distinct_readers(spark, root).collect()}
     rows = duck(root).sql("""
         SELECT request_params['full_name_arg'] AS t, CAST(event_time AS DATE)::VARCHAR AS d,
