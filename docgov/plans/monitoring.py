@@ -117,8 +117,8 @@ SELECT pipeline, eval_hour, num_evaluations, {_r3('c')} AS avg_correctness, {_r3
        CASE WHEN c < 0.7 THEN 'ALERT: Quality below threshold' WHEN c < 0.8 THEN 'WARNING: Quality degrading'
             ELSE 'OK' END AS status
 FROM (SELECT pipeline, date_trunc('hour', eval_timestamp) AS eval_hour, count(*) AS num_evaluations,
-             avg(CASE WHEN isnan(avg_correctness) THEN NULL ELSE avg_correctness END) AS c,
-             avg(CASE WHEN isnan(avg_guidelines) THEN NULL ELSE avg_guidelines END) AS g
+             avg(avg_correctness) FILTER (WHERE NOT isnan(avg_correctness)) AS c,
+             avg(avg_guidelines) FILTER (WHERE NOT isnan(avg_guidelines)) AS g
       FROM gate_history WHERE eval_timestamp > {_AS_OF} - INTERVAL 24 HOURS GROUP BY ALL)
 """
 BLOCKED_PROMOTIONS_SQL = f"""
