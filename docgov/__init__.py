@@ -7,4 +7,4 @@ Every operator takes and returns Spark DataFrames; jobs in ``docgov.plans`` and
 ``docgov.streaming`` read tables from a root folder and run the operators.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -69,7 +69,9 @@ def job_dir(spark: SparkSession, job: str, source_root: str) -> str:
     """Folder for one job's tables and checkpoints over one input root.
 
     The same job over the same input reuses its folder, so checkpointed streams resume
-    instead of starting over.
+    instead of starting over. The folder is keyed by the library version, so a new version
+    never resumes state written with other semantics.
     """
+    from docgov import __version__
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/docgov/{job}/{tag}"
+    return f"{shared_root(spark)}/docgov/v{__version__}/{job}/{tag}"
