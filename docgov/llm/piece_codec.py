@@ -132,14 +132,18 @@ class Decoder:
 
     def __init__(self, vocab: Vocabulary):
         as_byte = {i: b for b, i in vocab.byte_ids.items()}
+        self.silent = vocab.silent
+        self.spaced = {i for p, i in vocab.ids.items() if p.startswith(SPACE)}
         self.table = [bytes([as_byte[i]]) if i in as_byte else
                       b"" if i in vocab.silent else
                       " ⁇ ".encode() if i == vocab.unknown_id else p.replace(SPACE, " ").encode()
                       for i, p in enumerate(vocab.pieces)]
 
     def decode(self, ids: list[int] | None) -> str:
-        text = b"".join(map(self.table.__getitem__, ids if ids is not None else ())).decode(errors="mark-each-byte")
-        return text[1:] if text.startswith(" ") else text
+        ids = ids if ids is not None else []
+        text = b"".join(map(self.table.__getitem__, ids)).decode(errors="mark-each-byte")
+        first = next((i for i in ids if i not in self.silent), None)
+        return text[1:] if first in self.spaced else text  # the space that encoding added
 
 
 _CODECS: dict[str, tuple[Encoder, Decoder]] = {}
