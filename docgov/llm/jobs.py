@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docgov.llm import piece_codec, simhash, token_counts
+from docgov.llm import language_id, piece_codec, quality_ranker, simhash, token_counts
+from docgov.llm.sampling import fold
 from docgov.session import prepare
 from docgov.sources.tables import read_table
 
@@ -49,3 +50,21 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four folds in five."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    ranker = quality_ranker.fit(docs.where(~held_out), labels.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), ranker.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= ranker.threshold).cast("int")))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two folds in three."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    model = language_id.fit(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.predicted(F.col("text")).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
