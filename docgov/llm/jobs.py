@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docgov.llm import language_id, piece_codec, quality_ranker, simhash, token_counts
+from docgov.llm import (decontamination, language_id, personal_data, piece_codec, quality_ranker, quality_rules, simhash,
+                        token_counts)
 from docgov.llm.sampling import fold
 from docgov.session import prepare
 from docgov.sources.tables import read_table
@@ -68,3 +69,33 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.predicted(F.col("text")).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def line_first_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it stays after line-first cleaning."""
+    found = quality_rules.clean_lines(table(spark, root, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & ~F.col("rejected")).alias("kept"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, with the edits between them."""
+    docs, items = table(spark, root, "documents"), table(spark, root, "benchmark")
+    found = docs.select("doc_id", F.explode(decontamination.benchmark_matches(F.col("text"), items)).alias("m"))
+    return found.select("doc_id", F.col("m.item").alias("item_id"), "m.edits", "m.start", "m.end")
+
+
+def personal_data_spans(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    kinds = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])))
+
+
+def personal_data_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: counts by kind and positions."""
+    found = personal_data.find_personal_data(table(spark, root, "documents"))
+    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data_spans(F.col("fixed")), 256).alias("base_sha256"),
+                        personal_data_spans(F.col("spans")).alias("spans"))
