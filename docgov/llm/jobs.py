@@ -8,18 +8,21 @@ the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgov.llm import (decontamination, language_id, personal_data, piece_codec, quality_ranker, quality_rules, simhash,
-                        token_counts)
+                        token_counts, web_archive)
 from docgov.llm.sampling import fold
-from docgov.session import prepare
+from docgov.session import prepare, shared_root
 from docgov.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
+#: Archives are kept small enough that a few hundred megabytes of pages keep several tasks busy.
+ARCHIVE_FILE_BYTES, ARCHIVE_SHARD_BYTES = 64 << 20, 24 << 20
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +102,12 @@ def personal_data_findings(spark: SparkSession, root: str) -> DataFrame:
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data_spans(F.col("fixed")), 256).alias("base_sha256"),
                         personal_data_spans(F.col("spans")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC files in a new shared folder and list the records read back from them."""
+    pages = table(spark, root, "pages")
+    folder = f"{shared_root(spark)}/page_archives/{uuid.uuid4().hex}"
+    web_archive.write_archives(pages, folder, file_bytes=ARCHIVE_FILE_BYTES, shard_bytes=ARCHIVE_SHARD_BYTES)
+    return web_archive.read_archives(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
