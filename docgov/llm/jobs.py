@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docgov.llm import (decontamination, language_id, personal_data, piece_codec, quality_ranker, quality_rules, simhash,
-                        token_counts, web_archive)
+from docgov.llm import (decontamination, language_id, main_text, personal_data, piece_codec, quality_ranker,
+                        quality_rules, simhash, token_counts, web_archive)
 from docgov.llm.sampling import fold
 from docgov.session import prepare, shared_root
 from docgov.sources.tables import read_table
@@ -111,3 +111,10 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     web_archive.write_archives(pages, folder, file_bytes=ARCHIVE_FILE_BYTES, shard_bytes=ARCHIVE_SHARD_BYTES)
     return web_archive.read_archives(spark, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    text = main_text.main_text(F.col("html"), main_text.default_model())
+    return table(spark, root, "pages").select("page_id", "url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
