@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from docgov.llm.pieces import SPACE, Vocabulary, vocabulary
 
 #: Words remembered per Python worker; beyond it the memory starts anew.
-WORD_MEMORY = 1_000_000
+WORD_MEMORY = 500_000
 
 # byte ids that form no UTF-8 character become one replacement mark per byte
 codecs.register_error("mark-each-byte", lambda e: ("\ufffd", e.start + 1))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from docgov.llm.pieces import SPACE, Vocabulary, vocabulary
 
 #: Pre-tokens remembered per Python worker; beyond it the memory starts anew.
-WORD_MEMORY = 1_000_000
+WORD_MEMORY = 500_000
 #: Symbols held in one ragged array; more pre-tokens than fit are merged in several arrays.
 ARRAY_SYMBOLS = 4_000_000
 
