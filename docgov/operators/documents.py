@@ -47,9 +47,12 @@ def bronze(files: DataFrame) -> DataFrame:
 class StoredParser:
     """Parses recorded by an external document parser, looked up by file path.
 
-    A file parsed twice yields two rows; a file never parsed yields none.
+    A file parsed twice yields two rows; a file never parsed yields none. Results may be
+    recorded after the file has landed.
     """
 
+    recorded = True
+
     def __init__(self, parses: DataFrame):
         self.parses = parses.select("file_path", "parsed", "parser_version", "parsed_at")
 

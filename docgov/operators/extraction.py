@@ -109,9 +109,13 @@ def gold_with_decoded(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
     return ready.join(responses, ready["file_path"] == responses["doc_ref"], "inner").drop("doc_ref")
 
 
+#: Gold columns taken from a decoded row.
+FLATTENED = ("file_path", "full_text", *ENTITY_FIELDS, "extraction_error", "prompt_version", "page_count", "parsed_at",
+             "requested_at AS extracted_at")
+
+
 def flatten_gold(decoded: DataFrame) -> DataFrame:
-    return decoded.select("file_path", "full_text", *ENTITY_FIELDS, "extraction_error", "prompt_version",
-                          "page_count", "parsed_at", F.col("requested_at").alias("extracted_at"))
+    return decoded.selectExpr(*FLATTENED)
 
 
 def gold(silver_df: DataFrame, responses: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def set_aliases(changes: DataFrame, versions: DataFrame, events: DataFrame, chan
         "name", "alias", "version", F.lit(False).alias("known"))
     known = changes.join(registered_keys(versions), ["name", "version"], "left_semi").select(
         "name", "alias", "version", F.lit(True).alias("known"))
-    moves = known.unionByName(unknown).withColumn("order", F.lit(1))
+    within = Window.partitionBy("name").orderBy("alias", "version")
+    moves = known.unionByName(unknown).distinct().withColumn("order", F.row_number().over(within))
     numbered = with_sequence(moves.drop("known"), events, changed_by)
     return numbered.join(moves.select("name", "alias", "version", "known"), ["name", "alias", "version"])
 
@@ -196,11 +197,12 @@ def with_sequence(moves: DataFrame, events: DataFrame, changed_by: str) -> DataF
     id per name, so no single task orders all moves; within a name the moves keep their
     order. The result is nondeterministic in its seq values, so write it once.
     """
-    top = events.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_top"))
+    top = events.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_top")).crossJoin(
+        moves.agg(F.max("order").alias("_most")))
     names = moves.select("name").distinct().withColumn("_id", F.monotonically_increasing_id())
     return (moves.join(names, "name").crossJoin(F.broadcast(top))
             .select("name", "alias", F.col("version").cast("int"),
-                    (F.col("_top") + 1 + F.col("_id") * 2 + F.col("order") - 1).cast("bigint").alias("seq"),
+                    (F.col("_top") + 1 + F.col("_id") * F.col("_most") + F.col("order") - 1).cast("bigint").alias("seq"),
                     F.current_timestamp().alias("changed_at"), F.lit(changed_by).alias("changed_by")))
 
 

@@ -14,7 +14,8 @@ from docgov.operators import documents as docs
 from docgov.operators import extraction as ext
 from docgov.operators import governance as gov
 from docgov.operators import monitoring as mon
-from docgov.session import prepare
+from docgov.session import job_dir, prepare
+from docgov.sources import catalog
 from docgov.sources.tables import read_table
 
 
@@ -80,8 +81,10 @@ def normalize_model_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_latest_by_file(spark: SparkSession, root: str) -> DataFrame:
-    """One current extraction per file."""
-    return ext.latest_by_file(gold_extract(spark, root))
+    """One current extraction per file, merged into a stored table keyed by file."""
+    path = f"{job_dir(spark, 'gold_latest', root)}/gold_latest"
+    gold = gold_extract(spark, root)
+    return catalog.replace_table(ext.merge_latest(catalog.read_or_empty(spark, path, gold.schema), gold), path)
 
 
 def extraction_failure_rate(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -64,8 +64,8 @@ def guideline_checks_offline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prompt_eval_field_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Four key fields per document and prompt version, side by side."""
-    return ev.field_summary(_pairs(spark, root))
+    """Four key fields per document and prompt version, side by side; replaces the stored summary."""
+    return catalog.replace_table(ev.field_summary(_pairs(spark, root)), f"{job_dir(spark, 'field_summary', root)}/summary")
 
 
 def prompt_version_field_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 The input registry is ``prompt_versions`` plus ``alias_events``. Jobs that move aliases
 append their events to an alias-event table of their own under the shared folder, tagged
 with the run id (``changed_by = release:<run_id>``): a rerun with the same id finds its
-events and appends nothing.
+events and appends nothing. Give several jobs one ``events_path`` to let each build on the
+moves of the others; a run never counts its own moves when it decides.
 """
 
 from __future__ import annotations
@@ -31,11 +32,13 @@ def _versions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "prompt_versions")
 
 
-def _events(spark: SparkSession, root: str, appended: str | None = None) -> DataFrame:
+def _events(spark: SparkSession, root: str, appended: str | None = None, except_run: str | None = None) -> DataFrame:
+    """Alias events of the input and of the table ``appended``, but for those of one run."""
     base = read_table(spark, root, "alias_events").select(*ALIAS_EVENTS.fieldNames())
     if appended is None:
         return base
-    return base.unionByName(catalog.read_or_empty(spark, appended, ALIAS_EVENTS))
+    more = catalog.read_or_empty(spark, appended, ALIAS_EVENTS)
+    return base.unionByName(more.where(~F.col("changed_by").eqNullSafe(except_run)))
 
 
 def _default_run_id(root: str, job: str) -> str:
@@ -61,21 +64,25 @@ def list_prompts(spark: SparkSession, root: str, namespace: str = SHARED_NAMESPA
 
 
 def register_prompts(spark: SparkSession, root: str) -> DataFrame:
-    """Validate registered versions; accepted ones form the registry, rejected ones are quarantined."""
+    """Validate versions; new accepted ones are appended to the registry, rejected ones to its quarantine."""
     prepare(spark)
     versions = _versions(spark, root).dropDuplicates(["name", "version"])
     checked = rel.validate_versions(versions)
     out = job_dir(spark, "prompt_registry", root)
     flagged = versions.join(checked, ["name", "version"])
-    flagged.where("accepted").drop("accepted", "reason").write.mode("overwrite").parquet(f"{out}/registry")
-    flagged.where("NOT accepted").write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/registry").select("name", "version").join(checked, ["name", "version"]) \
-        .unionByName(spark.read.parquet(f"{out}/quarantine").select("name", "version", "accepted", "reason"))
+    keys = ["name", "version"]
+    for table, rows in (("registry", flagged.where("accepted").drop("accepted", "reason")),
+                        ("quarantine", flagged.where("NOT accepted"))):
+        held = catalog.read_or_empty(spark, f"{out}/{table}", rows.schema).select(*keys)
+        catalog.append_table(rows.join(held, keys, "left_anti").select(*rows.columns), f"{out}/{table}")
+    stored = spark.read.parquet(f"{out}/registry").select(*keys).unionByName(
+        spark.read.parquet(f"{out}/quarantine").select(*keys))
+    return checked.join(stored, keys, "left_semi")
 
 
 def _decisions(spark: SparkSession, root: str, min_correctness: float = 0.7,
-               appended: str | None = None) -> DataFrame:
-    versions, events = _versions(spark, root), _events(spark, root, appended)
+               events: DataFrame | None = None) -> DataFrame:
+    versions, events = _versions(spark, root), events or _events(spark, root)
     resolved = rel.resolve_prompts(versions, events)
     return rel.promotion_decisions(rel.release_candidates(resolved, score_versions(spark, root)), min_correctness)
 
@@ -92,6 +99,7 @@ def _append_once(spark: SparkSession, planned: DataFrame, events: DataFrame, pat
     returns the events this run appended, read back from the table."""
     done = catalog.read_or_empty(spark, path, ALIAS_EVENTS).where(F.col("changed_by") == run_tag)
     if done.isEmpty():
+        planned = planned.checkpoint()  # numbering reads the moves twice; scoring must not run twice
         catalog.append_table(rel.with_sequence(planned, events, run_tag), path, ALIAS_EVENTS)
     return spark.read.schema(ALIAS_EVENTS).parquet(path).where(F.col("changed_by") == run_tag)
 
@@ -102,25 +110,26 @@ def _with_order(appended: DataFrame) -> DataFrame:
     return appended.select("name", "alias", "version", F.row_number().over(w).cast("int").alias("order"))
 
 
-def promote_aliases(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def promote_aliases(spark: SparkSession, root: str, run_id: str | None = None, events_path: str | None = None) -> DataFrame:
     """Apply PROMOTE decisions as alias moves, appended in one write; returns the moves appended."""
     prepare(spark)
-    run_id = run_id or _default_run_id(root, "promote")
-    path = f"{job_dir(spark, 'promote_aliases', root)}/alias_events"
-    planned = rel.promote_events(_decisions(spark, root))
-    return _with_order(_append_once(spark, planned, _events(spark, root), path, f"release:{run_id}"))
+    tag = f"release:{run_id or _default_run_id(root, 'promote')}"
+    path = events_path or f"{job_dir(spark, 'promote_aliases', root)}/alias_events"
+    events = _events(spark, root, path, except_run=tag)
+    planned = rel.promote_events(_decisions(spark, root, events=events))
+    return _with_order(_append_once(spark, planned, events, path, tag))
 
 
-def rollback_aliases(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def rollback_aliases(spark: SparkSession, root: str, run_id: str | None = None, events_path: str | None = None) -> DataFrame:
     """Move production back to ``production_previous`` where that differs; one event per name."""
     prepare(spark)
-    run_id = run_id or _default_run_id(root, "rollback")
-    path = f"{job_dir(spark, 'rollback_aliases', root)}/alias_events"
-    events = _events(spark, root)
+    tag = f"rollback:{run_id or _default_run_id(root, 'rollback')}"
+    path = events_path or f"{job_dir(spark, 'rollback_aliases', root)}/alias_events"
+    events = _events(spark, root, path, except_run=tag)
     current = rel.current_aliases(events, _versions(spark, root))
     planned = rel.rollback_events(current).select(
         "name", F.lit("production").alias("alias"), F.col("to_version").alias("version"), F.lit(1).alias("order"))
-    appended = _append_once(spark, planned, events, path, f"rollback:{run_id}")
+    appended = _append_once(spark, planned, events, path, tag)
     before = current.where(F.col("alias") == "production").select("name", F.col("version").alias("from_version"))
     return (appended.join(before, "name", "left")
             .select("name", F.col("from_version").cast("int"), F.col("version").cast("int").alias("to_version")))
@@ -139,7 +148,7 @@ def release_sequence_replay(spark: SparkSession, root: str, min_correctness: flo
 
 
 def prompt_release_run(spark: SparkSession, root: str, run_id: str | None = None, min_correctness: float = 0.7,
-                       raise_on_block: bool = False) -> DataFrame:
+                       raise_on_block: bool = False, events_path: str | None = None) -> DataFrame:
     """Release job: decide per prompt, append alias moves for PROMOTEs and every decision to the audit.
 
     A rerun with the same ``run_id`` appends nothing and returns that run's audit rows.
@@ -148,13 +157,14 @@ def prompt_release_run(spark: SparkSession, root: str, run_id: str | None = None
     prepare(spark)
     run_id = run_id or _default_run_id(root, "release")
     out = job_dir(spark, "prompt_release", root)
-    audit_path, events_path = f"{out}/release_audit", f"{out}/alias_events"
+    audit_path, events_path = f"{out}/release_audit", events_path or f"{out}/alias_events"
     audit = catalog.read_or_empty(spark, audit_path, RELEASE_AUDIT_RUN)
     mine = audit.where(F.col("run_id") == run_id)
     if mine.isEmpty():
-        decisions = _decisions(spark, root, min_correctness, events_path).cache()
-        _append_once(spark, rel.promote_events(decisions), _events(spark, root, events_path), events_path,
-                     f"release:{run_id}")
+        # a stop after the moves and before the audit must not change what the audit says
+        events = _events(spark, root, events_path, except_run=f"release:{run_id}")
+        decisions = _decisions(spark, root, min_correctness, events).cache()
+        _append_once(spark, rel.promote_events(decisions), events, events_path, f"release:{run_id}")
         now = dt.datetime.now(dt.timezone.utc)
         rows = decisions.select(F.lit(now).cast("timestamp").alias("timestamp"), *RELEASE_AUDIT.fieldNames()[1:],
                                 F.lit(run_id).alias("run_id"))

@@ -6,6 +6,9 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+#: Layout of stored job state.
+STATE_FORMAT = 2
+
 
 def build_session(master: str | None = None, app_name: str = "docgov", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -69,9 +72,8 @@ def job_dir(spark: SparkSession, job: str, source_root: str) -> str:
     """Folder for one job's tables and checkpoints over one input root.
 
     The same job over the same input reuses its folder, so checkpointed streams resume
-    instead of starting over. The folder is keyed by the library version, so a new version
-    never resumes state written with other semantics.
+    instead of starting over. ``STATE_FORMAT`` changes only when stored tables or checkpoints
+    can no longer be read, so upgrades keep the parse store, aliases and audit trails.
     """
-    from docgov import __version__
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/docgov/v{__version__}/{job}/{tag}"
+    return f"{shared_root(spark)}/docgov/state-{STATE_FORMAT}/{job}/{tag}"

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docgov.session import shared_root
+
 
 def namespace_path(warehouse: str, namespace: str) -> str:
     return f"{warehouse.rstrip('/')}/" + "/".join(namespace.split("."))
@@ -48,16 +50,27 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a table by rows that may come from it; the rows returned stay readable when it changes again."""
+    shared_root(df.sparkSession)
+    rows = df.checkpoint()
+    overwrite_table(rows, path)
+    return rows
+
+
 def append_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> None:
     """Append rows, creating the table on first use; rows are cast to ``schema`` when given."""
     rows = cast_to(df, schema) if schema is not None else df
     rows.write.mode("append").parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table that may not exist yet: its rows, or an empty frame of its schema."""
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, nested: bool = False) -> DataFrame:
+    """A table that may not exist yet: its rows, or an empty frame of its schema.
+
+    A ``nested`` table keeps its files in folders below ``path``.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", str(nested).lower()).parquet(path)
     except Exception as exc:  # a missing path is an empty table
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schema)
@@ -92,11 +105,8 @@ def table_detail(spark: SparkSession, path: str, table_name: str) -> DataFrame:
 def write_by_day(df: DataFrame, time_col: str, path: str, day_col: str = "event_date") -> DataFrame:
     """Store a log partitioned by the UTC day of ``time_col``; lookback filters then prune days.
 
-    Rows are shuffled by day and a hash of the whole row, so a busy day is written by many
-    tasks rather than one.
+    Spark deals rows out by day and splits days that are larger than a task should write.
     """
     dated = df.withColumn(day_col, F.to_date(F.col(time_col)))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if not isinstance(df.schema[c].dataType,
-                                                                                  T.MapType)]), F.lit(16))
-    dated.repartition(F.col(day_col), spread).write.mode("overwrite").partitionBy(day_col).parquet(path)
+    dated.hint("rebalance", day_col).write.mode("overwrite").partitionBy(day_col).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -64,8 +64,7 @@ ACCESS_EVENT = T.StructType([
 ])
 
 
-def access_hourly(log_stream: DataFrame, events_path: str, result_path: str, checkpoint: str,
-                  spread: int = 8) -> None:
+def access_hourly(log_stream: DataFrame, events_path: str, result_path: str, checkpoint: str) -> None:
     """Hourly events, distinct users and denials per action, maintained from the audit stream.
 
     Distinct counts need the events themselves, so each batch appends its not-yet-stored
@@ -88,10 +87,8 @@ def access_hourly(log_stream: DataFrame, events_path: str, result_path: str, che
             return
         stored = catalog.read_or_empty(spark, events_path, ACCESS_EVENT).where(F.col(DAY_KEY).isin(touched))
         new = ev.join(stored.select("event_id", DAY_KEY), ["event_id", DAY_KEY], "left_anti")
-        # each day is spread over `spread` tasks by a hash of event_id, so one busy day never
-        # lands in a single task; a day gets at most `spread` files per batch
-        (new.select(*ACCESS_EVENT.fieldNames())
-         .repartition(DAY_KEY, F.pmod(F.xxhash64("event_id"), F.lit(spread)))
+        # rows go by day, and Spark splits days that are larger than a task should write
+        (new.select(*ACCESS_EVENT.fieldNames()).hint("rebalance", DAY_KEY)
          .write.mode("append").partitionBy(DAY_KEY).parquet(events_path))
         hours = spark.read.schema(ACCESS_EVENT).parquet(events_path).where(F.col(DAY_KEY).isin(touched))
         counts = (hours.groupBy(DAY_KEY, "hour", "action_name")

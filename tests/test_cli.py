@@ -9,3 +9,11 @@ def test_cli_runs_a_job_and_writes_parquet(spark, small, tmp_path):
     want = monitoring.access_summary(spark, small)
     assert sorted(map(tuple, spark.read.parquet(out).collect()), key=str) == \
         sorted(map(tuple, want.collect()), key=str)
+
+
+def test_parameters_take_the_type_of_their_default():
+    from docgov.cli import typed_params
+    from docgov.plans.releases import prompt_release_run
+    from docgov.plans.streams import document_refresh_run
+    assert typed_params(document_refresh_run, ["full_refresh=false"]) == {"full_refresh": False}
+    assert typed_params(prompt_release_run, ["min_correctness=0.5", "run_id=7"]) == {"min_correctness": 0.5, "run_id": "7"}

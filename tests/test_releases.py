@@ -1,3 +1,6 @@
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,3 +158,34 @@ def test_new_versions_numbered_after_existing(spark):
                                 "name string, template string, created_at timestamp")
     got = {(r.name, r.template): r.version for r in rel.number_new_versions(registry, new).collect()}
     assert got == {("p", "b"): 3, ("p", "a"): 4, ("r", "c"): 1}
+
+
+def test_promotion_and_rollback_share_a_table(spark, small):
+    path = os.path.join(tempfile.mkdtemp(prefix="aliases-"), "alias_events")
+    before = {r.name: r.version for r in jobs.current_aliases(spark, small).where("alias = 'production'").collect()}
+    first = jobs.promote_aliases(spark, small, run_id="one", events_path=path).collect()
+    assert first
+    assert sorted(jobs.promote_aliases(spark, small, run_id="one", events_path=path).collect()) == sorted(first)
+    assert jobs.promote_aliases(spark, small, run_id="two", events_path=path).count() == 0
+    moved = {r.name for r in first if r.alias == "production" and r.name in before}
+    back = {r.name: r.to_version for r in jobs.rollback_aliases(spark, small, run_id="undo", events_path=path).collect()}
+    assert moved and {name: back[name] for name in moved if name in back} == {n: before[n] for n in moved if n in back}
+    seqs = [r.seq for r in spark.read.parquet(path).collect()]
+    assert len(seqs) == len(set(seqs))
+
+
+def test_release_audit_survives_a_stop_after_the_moves(spark, small):
+    path = os.path.join(tempfile.mkdtemp(prefix="aliases-"), "alias_events")
+    want = jobs.promotion_decisions(spark, small).collect()
+    jobs.promote_aliases(spark, small, run_id="stopped", events_path=path)  # the release tags its moves alike
+    audit = jobs.prompt_release_run(spark, small, run_id="stopped", events_path=path).collect()
+    assert {r.prompt_name: r.production_version for r in audit} == {r.prompt_name: r.production_version for r in want}
+
+
+def test_moves_of_one_name_get_their_own_numbers(spark):
+    versions = spark.createDataFrame([("p", 1, "t"), ("p", 2, "t")], "name string, version int, template string")
+    events = spark.createDataFrame([], "name string, alias string, version int, seq long, changed_at timestamp, "
+                                       "changed_by string")
+    changes = spark.createDataFrame([("p", "staging", 2), ("p", "production", 1), ("p", "dev", 2)],
+                                    "name string, alias string, version int")
+    assert len({r.seq for r in rel.set_aliases(changes, versions, events, "t").collect()}) == 3
