@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from docgov.llm.pieces import SPACE, Vocabulary, vocabulary
 
-#: Words remembered per Python worker; beyond it the memory starts anew.
-WORD_MEMORY = 500_000
+#: Words remembered per Python worker, in a newer and an older half; a full newer half replaces the older one.
+WORD_MEMORY = 800_000
 
 # byte ids that form no UTF-8 character become one replacement mark per byte
 codecs.register_error("mark-each-byte", lambda e: ("\ufffd", e.start + 1))
@@ -48,6 +48,7 @@ class Encoder:
         self.matches.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the two pieces, merged again from their characters, stay these two."""
@@ -113,13 +114,13 @@ class Encoder:
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as packed 32-bit integers, the end id last."""
+        if len(self.words) >= WORD_MEMORY // 2:
+            self.words, self.older = {}, self.words
         known, out = self.words, []
         for w in self.vocab.split(text or ""):
             ids = known.get(w)
             if ids is None:
-                ids = np.array(self.word(w), "<i4").tobytes()
-                if len(known) >= WORD_MEMORY:
-                    known.clear()
+                ids = self.older.get(w) or np.array(self.word(w), "<i4").tobytes()
                 if len(w) <= 64:
                     known[w] = ids
             out.append(ids)

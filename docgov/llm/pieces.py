@@ -37,7 +37,11 @@ class Vocabulary:
             raise ValueError("pieces with several leading spaces and text are not supported")
         # a line break outside every longer piece never merges, so texts can be cut around it
         cut = "" if any("\n" in p for p in self.ids if len(p) > 1) else "\n"
-        self.words = re.compile(f"{SPACE}+[^{SPACE}{cut}]*|[^{SPACE}{cut}]+" + (f"|{cut}" if cut else ""))
+        # neither does a letter with a mark that follows no letter in any piece, so words end before it
+        joined = {p[i] for p in self.ids for i in range(1, len(p)) if p[i - 1].isalpha()}
+        marks = re.escape("".join(c for c in "!#$%&*+,.:;=?@|~" if c not in joined))
+        before_mark = rf"{SPACE}?[^\W\d_]++(?=[{marks}])|" if marks else ""
+        self.words = re.compile(before_mark + f"{SPACE}+[^{SPACE}{cut}]*|[^{SPACE}{cut}]+" + (f"|{cut}" if cut else ""))
         self.run_cache: dict[int, list[int]] = {}
 
     def split(self, text: str) -> list[str]:
