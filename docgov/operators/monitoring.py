@@ -34,15 +34,12 @@ def after(df: DataFrame, time_col: str, bound, day_col: str = EVENT_DAY) -> Data
 EVENT_COLUMNS = ("event_time", "action_name", "user_email", "table_accessed", "schema_accessed", "status_code")
 
 
-def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable[str] | None = None,
-                 since=None, columns: Iterable[str] = EVENT_COLUMNS) -> DataFrame:
-    """Project audit events to flat columns, filter, and keep one row per ``event_id``.
+def flat_events(log: DataFrame, namespace: str | None = None, actions: Iterable[str] | None = None,
+                since=None) -> DataFrame:
+    """Audit events as flat columns, filtered; an event delivered twice is there twice.
 
     ``namespace`` is a literal, case-sensitive prefix of the three-part table name
-    (``<namespace>.``); an underscore is not a wildcard. Only ``columns`` (plus
-    ``event_id``) are kept, so the de-duplication shuffles no more than the report needs.
-    Events delivered twice are identical rows (the log's promise), which the
-    de-duplication relies on.
+    (``<namespace>.``); an underscore is not a wildcard.
     """
     df = log
     if since is not None:
@@ -60,6 +57,18 @@ def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable
     df = df.select("event_id", *[flat[c].alias(c) for c in flat])
     if namespace is not None:
         df = df.where(F.col("table_accessed").startswith(namespace + "."))
+    return df
+
+
+def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable[str] | None = None,
+                 since=None, columns: Iterable[str] = EVENT_COLUMNS) -> DataFrame:
+    """:func:`flat_events` with one row per ``event_id``.
+
+    Only ``columns`` (plus ``event_id``) are kept, so the de-duplication shuffles no more
+    than the report needs. Events delivered twice are identical rows (the log's promise),
+    which the de-duplication relies on.
+    """
+    df = flat_events(log, namespace, actions, since)
     # Rows sharing an event_id are identical copies, so a distinct over the projected
     # columns keeps one per event; it plans as a hash aggregate, where de-duplicating on
     # event_id alone would sort to carry the other columns along.
@@ -137,18 +146,16 @@ def new_accessors(log: DataFrame, namespace: str, as_of: str, hours: int = 24,
                   actions: Iterable[str] = READ_ACTIONS) -> DataFrame:
     """User and table pairs read in the lookback and never before it.
 
-    A single grouped aggregation counts recent and earlier events per pair, which replaces
-    an anti join of recent pairs against all earlier history.
+    Only the lookback's events are de-duplicated one by one; of the history before it, each
+    task sends its distinct pairs.
     """
     edge = cutoff(as_of, f"{hours} HOURS")
-    ev = audit_events(log, namespace, actions, columns=("event_time", "user_email", "table_accessed")) \
-        .where(F.col("user_email").isNotNull())
-    recent = F.col("event_time") > edge
-    pairs = (ev.groupBy("user_email", "table_accessed")
-             .agg(F.count_if(recent).alias("access_count"), F.count_if(~recent).alias("_earlier"),
-                  F.min(F.when(recent, F.col("event_time"))).alias("first_access")))
-    return (pairs.where((F.col("access_count") > 0) & (F.col("_earlier") == 0))
-            .select("user_email", "table_accessed", "first_access", "access_count"))
+    pair = ["user_email", "table_accessed"]
+    recent = (audit_events(log, namespace, actions, since=edge, columns=("event_time", *pair))
+              .where(F.col("user_email").isNotNull()).groupBy(*pair)
+              .agg(F.min("event_time").alias("first_access"), F.count(F.lit(1)).alias("access_count")))
+    earlier = flat_events(log.where(F.col("event_time") <= edge), namespace, actions).select(*pair).distinct()
+    return recent.join(earlier, pair, "left_anti").select(*pair, "first_access", "access_count")
 
 
 def unusual_access(log: DataFrame, namespace: str, as_of: str, factor: int = 3,
