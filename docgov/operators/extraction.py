@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from docgov.config import ENTITY_FIELDS
 from docgov.functions import json as J
-from docgov.functions.text import (EMAIL_PATTERN, PHONE_PATTERN, label_value, leading_int, required_fields,
-                                   strip_code_fence, title_doc_type)
+from docgov.functions.text import (EMAIL_PATTERN, PHONE_PATTERN, label_value, leading_int, render_prompt,
+                                   required_fields, strip_code_fence, title_doc_type)
 from docgov.operators.documents import MIN_TEXT_CHARS, extractable
 from docgov.sources.schemas import GOLD_COLUMNS, extend
 
@@ -109,6 +109,17 @@ def gold_with_decoded(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
     return ready.join(responses, ready["file_path"] == responses["doc_ref"], "inner").drop("doc_ref")
 
 
+def gold_with_model(silver_df: DataFrame, model, template: str, prompt_version: int | None = None) -> DataFrame:
+    """Extractable silver rows with a model's decoded answer to the rendered prompt; one request per row."""
+    prompts = extractable(silver_df).select("file_path", "full_text", "page_count", "parsed_at",
+                                            F.lit(template).alias("template")) \
+        .withColumn("prompt", render_prompt(F.col("template"), F.col("full_text")))
+    answers = decode_response(model.complete(prompts))
+    return answers.select("file_path", "full_text", "page_count", "parsed_at", F.current_timestamp().alias("requested_at"),
+                          F.lit(prompt_version).cast("int").alias("prompt_version"), "extraction_error", "_valid",
+                          *entity_columns(F.col("_v"), F.col("extraction_error")))
+
+
 #: Gold columns taken from a decoded row.
 FLATTENED = ("file_path", "full_text", *ENTITY_FIELDS, "extraction_error", "prompt_version", "page_count", "parsed_at",
              "requested_at AS extracted_at")
@@ -212,18 +223,19 @@ class PandasModel:
         return prompts.mapInPandas(run, schema)
 
 
-def failed_documents(silver_df: DataFrame, gold_df: DataFrame) -> DataFrame:
-    """Review queue: parse failures, texts too short to extract, and failed extractions."""
-    parse = silver_df.where(F.col("parse_error").isNotNull()).select(
-        "file_path", F.lit("parse").alias("stage"), F.col("parse_error").alias("error"), "parsed_at",
-        F.col("parsed_at").alias("at"))
-    short = silver_df.where(F.col("parse_error").isNull() & (F.length("full_text") <= MIN_TEXT_CHARS)).select(
-        "file_path", F.lit("too_short").alias("stage"), F.lit(None).cast("string").alias("error"), "parsed_at",
-        F.col("parsed_at").alias("at"))
-    extract = gold_df.where(F.col("extraction_error").isNotNull()).select(
-        "file_path", F.lit("extract").alias("stage"), F.col("extraction_error").alias("error"), "parsed_at",
-        F.col("extracted_at").alias("at"))
-    return parse.unionByName(short).unionByName(extract)
+def failed_documents(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
+    """Review queue: parse failures, texts too short to extract, and failed extractions.
+
+    ``responses`` is :func:`decoded_responses` output; one join on the file tells all three.
+    """
+    stage = (F.when(F.col("parse_error").isNotNull(), "parse").when(F.length("full_text") <= MIN_TEXT_CHARS, "too_short")
+             .when(F.col("extraction_error").isNotNull(), "extract"))
+    rows = silver_df.select("file_path", "full_text", "parse_error", "parsed_at").join(
+        responses.select(F.col("doc_ref").alias("file_path"), "extraction_error", "requested_at"), "file_path", "left")
+    extract = F.col("stage") == "extract"
+    return rows.withColumn("stage", stage).where(F.col("stage").isNotNull()).select(
+        "file_path", "stage", F.when(extract, F.col("extraction_error")).otherwise(F.col("parse_error")).alias("error"),
+        "parsed_at", F.when(extract, F.col("requested_at")).otherwise(F.col("parsed_at")).alias("at"))
 
 
 def latest_by_file(gold_df: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def refresh_parse_worklist(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_documents_queue(spark: SparkSession, root: str) -> DataFrame:
     """Every document that failed to parse, was too short, or failed extraction."""
-    return ext.failed_documents(silver_parse(spark, root), gold_extract(spark, root))
+    return ext.failed_documents(silver_parse(spark, root), pipeline_responses(spark, root))
 
 
 def label_line_extraction(spark: SparkSession, root: str) -> DataFrame:
