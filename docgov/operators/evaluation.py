@@ -20,6 +20,7 @@ from docgov.functions.text import (ISIN_WORD_PATTERN, contains_ci, fact_alternat
                                    required_fields, strip_code_fence)
 from docgov.operators.common import broadcast_if_small, cutoff
 from docgov.operators.extraction import latest_responses
+from docgov.sources.schemas import extend
 
 # Fields whose values a model may normalise, so they need not occur verbatim in the source.
 SOURCE_EXEMPT = ("doc_type", "jurisdiction", "compliance_status", "doc_date")
@@ -332,13 +333,16 @@ class PandasJudge:
         self.fn, self.name = fn, name
 
     def judge(self, pairs: DataFrame) -> DataFrame:
-        fn, name = self.fn, self.name
-        records = evaluation_records(pairs)
-        schema = "doc_id string, prompt_name string, prompt_version int, verdict string, rationale string, judge string"
+        return self.judge_records(evaluation_records(pairs), KEYS)
+
+    def judge_records(self, records: DataFrame, keys: Iterable[str]) -> DataFrame:
+        """Verdict and rationale per record, under the columns that name it."""
+        fn, name, keys = self.fn, self.name, list(keys)
+        schema = extend(records.select(*keys).schema, ("verdict", "string"), ("rationale", "string"), ("judge", "string"))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                out = pdf[["doc_id", "prompt_name", "prompt_version"]].copy()
+                out = pdf[keys].copy()
                 try:
                     res = fn(pdf)
                     out["verdict"], out["rationale"] = list(res["verdict"]), list(res["rationale"])
@@ -350,6 +354,17 @@ class PandasJudge:
         return records.mapInPandas(run, schema)
 
 
+def with_judges(scores: DataFrame, records: DataFrame, keys: Iterable[str], correctness: PandasJudge | None = None,
+                guidelines: PandasJudge | None = None) -> DataFrame:
+    """``scores`` with the verdicts of the judges given in place of the offline ones."""
+    keys = list(keys)
+    for verdict, judge in (("correctness", correctness), ("guidelines", guidelines)):
+        if judge:
+            judged = judge.judge_records(records.dropDuplicates(keys), keys).select(*keys, F.col("verdict").alias(verdict))
+            scores = scores.drop(verdict).join(judged, keys, "left")
+    return scores
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Quality gate
 

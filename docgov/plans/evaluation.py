@@ -26,10 +26,14 @@ class GateFailed(RuntimeError):
     """Raised by the gate job after it has recorded a failing outcome."""
 
 
-def _pairs(spark: SparkSession, root: str) -> DataFrame:
+def _pairs(spark: SparkSession, root: str, versions: DataFrame | None = None) -> DataFrame:
+    """Evaluation pairs, of the given prompt versions (``name, version``) or of all."""
     prepare(spark)
-    return ev.evaluation_pairs(read_table(spark, root, "eval_corpus"), read_table(spark, root, "prompt_versions"),
-                               read_table(spark, root, "model_responses"))
+    responses = read_table(spark, root, "model_responses")
+    if versions is not None:  # before any response is decoded
+        wanted = versions.select(F.col("name").alias("prompt_name"), F.col("version").alias("prompt_version"))
+        responses = responses.join(wanted, ["prompt_name", "prompt_version"], "left_semi")
+    return ev.evaluation_pairs(read_table(spark, root, "eval_corpus"), read_table(spark, root, "prompt_versions"), responses)
 
 
 def decode_eval_corpus(spark: SparkSession, root: str, fallback: DataFrame | None = None) -> DataFrame:
@@ -98,9 +102,13 @@ def judge_guidelines(spark: SparkSession, root: str, judge=None) -> DataFrame:
     return (judge or ev.OfflineGuidelineJudge()).judge(_pairs(spark, root))
 
 
-def score_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Per-version record counts and mean verdicts."""
-    return ev.version_scores(ev.scored_pairs(_pairs(spark, root)))
+def score_versions(spark: SparkSession, root: str, versions: DataFrame | None = None,
+                   correctness_judge: ev.PandasJudge | None = None,
+                   guideline_judge: ev.PandasJudge | None = None) -> DataFrame:
+    """Record counts and mean verdicts of the given prompt versions, or of all."""
+    pairs = _pairs(spark, root, versions)
+    return ev.version_scores(ev.with_judges(ev.scored_pairs(pairs), ev.evaluation_records(pairs), ev.KEYS,
+                                            correctness_judge, guideline_judge))
 
 
 def prompt_evaluation_run(spark: SparkSession, root: str, run_name: str | None = None) -> DataFrame:
@@ -136,15 +144,19 @@ def gate_scores_offline(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 def quality_gate_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, min_correctness: float = 0.7,
                      min_guidelines: float = 0.8, pipeline: str = SHARED_NAMESPACE.split(".")[-1],
-                     raise_on_fail: bool = False, on_empty: str = "pass") -> DataFrame:
+                     raise_on_fail: bool = False, on_empty: str = "pass",
+                     correctness_judge: ev.PandasJudge | None = None,
+                     guideline_judge: ev.PandasJudge | None = None) -> DataFrame:
     """Gate the last day's extractions and record the outcome.
 
     The outcome is one row; a gate history row is appended (unless the sample was empty)
-    before a failure is raised, when ``raise_on_fail`` is set.
+    before a failure is raised, when ``raise_on_fail`` is set. Judges replace the offline
+    verdicts.
     """
     sample = gate_sample(spark, root, as_of)
-    outcome = ev.gate_outcome(ev.gate_scores(sample, read_table(spark, root, "country_regions")),
-                              min_correctness, min_guidelines, on_empty)
+    scores = ev.with_judges(ev.gate_scores(sample, read_table(spark, root, "country_regions")), ev.gate_records(sample),
+                            ("file_path", "parsed_at"), correctness_judge, guideline_judge)
+    outcome = ev.gate_outcome(scores, min_correctness, min_guidelines, on_empty)
     (row,) = outcome.collect()
     if row.num_records > 0:
         history = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), pipeline, row.num_records,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from docgov.config import SHARED_NAMESPACE
 from docgov.operators import releases as rel
+from docgov.operators.evaluation import PandasJudge
 from docgov.plans.evaluation import score_versions
 from docgov.session import job_dir, prepare
 from docgov.sources import catalog
@@ -80,11 +81,13 @@ def register_prompts(spark: SparkSession, root: str) -> DataFrame:
     return checked.join(stored, keys, "left_semi")
 
 
-def _decisions(spark: SparkSession, root: str, min_correctness: float = 0.7,
-               events: DataFrame | None = None) -> DataFrame:
+def _decisions(spark: SparkSession, root: str, min_correctness: float = 0.7, events: DataFrame | None = None,
+               **judges: PandasJudge | None) -> DataFrame:
+    """Decisions per staged prompt; only staging and production versions are scored."""
     versions, events = _versions(spark, root), events or _events(spark, root)
     resolved = rel.resolve_prompts(versions, events)
-    return rel.promotion_decisions(rel.release_candidates(resolved, score_versions(spark, root)), min_correctness)
+    scores = score_versions(spark, root, resolved.where(F.col("error").isNull()), **judges)
+    return rel.promotion_decisions(rel.release_candidates(resolved, scores), min_correctness)
 
 
 def promotion_decisions(spark: SparkSession, root: str, min_correctness: float = 0.7) -> DataFrame:
@@ -148,11 +151,14 @@ def release_sequence_replay(spark: SparkSession, root: str, min_correctness: flo
 
 
 def prompt_release_run(spark: SparkSession, root: str, run_id: str | None = None, min_correctness: float = 0.7,
-                       raise_on_block: bool = False, events_path: str | None = None) -> DataFrame:
+                       raise_on_block: bool = False, events_path: str | None = None,
+                       correctness_judge: PandasJudge | None = None,
+                       guideline_judge: PandasJudge | None = None) -> DataFrame:
     """Release job: decide per prompt, append alias moves for PROMOTEs and every decision to the audit.
 
     A rerun with the same ``run_id`` appends nothing and returns that run's audit rows.
-    With ``raise_on_block`` a BLOCK raises after everything is written.
+    With ``raise_on_block`` a BLOCK raises after everything is written. Judges replace the
+    offline verdicts.
     """
     prepare(spark)
     run_id = run_id or _default_run_id(root, "release")
@@ -163,13 +169,13 @@ def prompt_release_run(spark: SparkSession, root: str, run_id: str | None = None
     if mine.isEmpty():
         # a stop after the moves and before the audit must not change what the audit says
         events = _events(spark, root, events_path, except_run=f"release:{run_id}")
-        decisions = _decisions(spark, root, min_correctness, events).cache()
+        decisions = _decisions(spark, root, min_correctness, events, correctness_judge=correctness_judge,
+                               guideline_judge=guideline_judge).checkpoint()  # moves and audit must agree
         _append_once(spark, rel.promote_events(decisions), events, events_path, f"release:{run_id}")
         now = dt.datetime.now(dt.timezone.utc)
         rows = decisions.select(F.lit(now).cast("timestamp").alias("timestamp"), *RELEASE_AUDIT.fieldNames()[1:],
                                 F.lit(run_id).alias("run_id"))
         catalog.append_table(rows, audit_path, RELEASE_AUDIT_RUN)
-        decisions.unpersist()
     result = spark.read.parquet(audit_path).where(F.col("run_id") == run_id).select(*RELEASE_AUDIT.fieldNames())
     if raise_on_block and not result.where(F.col("decision") == "BLOCK").isEmpty():
         raise ReleaseBlocked(f"release run {run_id} blocked at least one prompt")

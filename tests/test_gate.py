@@ -105,6 +105,14 @@ def test_quality_gate_run(spark, scale):
     assert row.reason == ("; ".join(parts) or None)
 
 
+def test_gate_takes_the_verdicts_of_a_judge(spark):
+    root = data_dir("sf0.01")
+    judge = ev.PandasJudge(lambda rows: pd.DataFrame({"verdict": ["yes"] * len(rows), "rationale": [""] * len(rows)}), "kind")
+    (offline,), (judged,) = (jobs.quality_gate_run(spark, root, correctness_judge=j).collect() for j in (None, judge))
+    assert judged.num_records == offline.num_records > 0
+    assert judged.avg_correctness == 1 and judged.avg_guidelines == offline.avg_guidelines
+
+
 def test_gate_outcome_edges(spark):
     def outcome(rows):
         df = spark.createDataFrame(rows, "correctness string, guidelines string")

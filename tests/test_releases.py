@@ -1,10 +1,12 @@
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from docgov.operators import releases as rel
+from docgov.operators.evaluation import PandasJudge
 from docgov.plans import releases as jobs
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -189,3 +191,12 @@ def test_moves_of_one_name_get_their_own_numbers(spark):
     changes = spark.createDataFrame([("p", "staging", 2), ("p", "production", 1), ("p", "dev", 2)],
                                     "name string, alias string, version int")
     assert len({r.seq for r in rel.set_aliases(changes, versions, events, "t").collect()}) == 3
+
+
+def test_release_takes_the_verdicts_of_a_judge(spark, small):
+    judge = PandasJudge(lambda rows: pd.DataFrame({"verdict": ["yes"] * len(rows), "rationale": [""] * len(rows)}), "kind")
+    path = os.path.join(tempfile.mkdtemp(prefix="judged-"), "alias_events")
+    audit = jobs.prompt_release_run(spark, small, run_id="judged", events_path=path, correctness_judge=judge).collect()
+    scored = [r for r in audit if r.staging_correctness is not None]
+    assert scored and all(r.staging_correctness == 1 and r.decision == "PROMOTE" for r in scored
+                          if r.production_version is None or r.production_correctness is not None)
