@@ -21,6 +21,11 @@ PHONE_PATTERN = r"\+[0-9]{1,3}(?:-[0-9]+){2,}"
 ISIN_WORD_PATTERN = r"\b[A-Z]{2}[A-Z0-9]{10}\b"
 
 
+def landing_schema(path: Column) -> Column:
+    """The folder directly after ``/mnt/landing/`` in a file's path; null for files elsewhere."""
+    return F.nullif(F.regexp_extract(path, "^/mnt/landing/([^/]+)/", 1), F.lit(""))
+
+
 def strip_code_fence(c: Column) -> Column:
     """Drop Markdown code fences around a response.
 

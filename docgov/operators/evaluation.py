@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docgov.config import ENTITY_FIELDS
 from docgov.functions import json as J
 from docgov.functions.numbers import fmt3, share
-from docgov.functions.text import (ISIN_WORD_PATTERN, contains_ci, fact_alternatives, fact_field, render_prompt,
+from docgov.functions.text import (ISIN_WORD_PATTERN, contains_ci, fact_alternatives, fact_field, landing_schema, render_prompt,
                                    required_fields, strip_code_fence)
 from docgov.operators.common import broadcast_if_small, cutoff
 from docgov.operators.extraction import latest_responses
@@ -369,10 +369,20 @@ def with_judges(scores: DataFrame, records: DataFrame, keys: Iterable[str], corr
 # Quality gate
 
 
-def gate_sample(gold: DataFrame, as_of: str, hours: int = 24, n: int = 100) -> DataFrame:
-    """The ``n`` newest extractions of the lookback, failed ones included (top-k, no full sort)."""
+def gate_sample(gold: DataFrame, as_of: str, hours: int = 24, n: int = 100, per_tenant: bool = False) -> DataFrame:
+    """The ``n`` newest extractions of the lookback, failed ones included (top-k, no full sort).
+
+    With ``per_tenant`` these are the newest of each landing schema; each task first keeps its
+    own newest, so a busy schema's rows are not gathered.
+    """
     recent = gold.where(F.col("extracted_at") > cutoff(as_of, f"{hours} HOURS"))
-    top = recent.orderBy(F.col("extracted_at").desc(), F.col("file_path").asc(), F.col("parsed_at").desc()).limit(n)
+    newest = [F.col("extracted_at").desc(), F.col("file_path").asc(), F.col("parsed_at").desc()]
+    if per_tenant:
+        tenants = recent.withColumn("_tenant", landing_schema(F.col("file_path"))).where(F.col("_tenant").isNotNull())
+        top = tenants.withColumn("_rank", F.row_number().over(Window.partitionBy("_tenant").orderBy(*newest))) \
+            .where(F.col("_rank") <= n)
+    else:
+        top = recent.orderBy(*newest).limit(n)
     return top.select("file_path", "full_text", *ENTITY_FIELDS, "extraction_error", "parsed_at", "extracted_at")
 
 
@@ -422,14 +432,14 @@ def gate_scores(sample: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def gate_outcome(scores: DataFrame, min_correctness: float = 0.7, min_guidelines: float = 0.8,
-                 on_empty: str = "pass") -> DataFrame:
-    """One row: records, mean verdicts, pass flag and the reason for a miss.
+                 on_empty: str = "pass", by: Iterable[str] = ()) -> DataFrame:
+    """One row (per group of ``by``): records, mean verdicts, pass flag and the reason for a miss.
 
     An empty sample passes as ``no_data``, or fails with that reason when ``on_empty="fail"``.
     """
-    agg = scores.agg(F.count(F.lit(1)).alias("num_records"),
-                     F.avg(F.when(F.col("correctness") == "yes", 1.0).otherwise(0.0)).alias("avg_correctness"),
-                     F.avg(F.when(F.col("guidelines") == "yes", 1.0).otherwise(0.0)).alias("avg_guidelines"))
+    agg = scores.groupBy(*by).agg(F.count(F.lit(1)).alias("num_records"),
+                                  yes_share(F.col("correctness")).alias("avg_correctness"),
+                                  yes_share(F.col("guidelines")).alias("avg_guidelines"))
     c, g = F.col("avg_correctness"), F.col("avg_guidelines")
     c_ok, g_ok = c >= min_correctness, g >= min_guidelines
     empty = F.col("num_records") == 0
@@ -437,6 +447,6 @@ def gate_outcome(scores: DataFrame, min_correctness: float = 0.7, min_guidelines
                          F.when(~c_ok, F.concat(F.lit("Correctness "), fmt3(c), F.lit(f" < {min_correctness}"))),
                          F.when(~g_ok, F.concat(F.lit("Guidelines "), fmt3(g), F.lit(f" < {min_guidelines}"))))
     passed = F.when(empty, F.lit(on_empty != "fail")).otherwise(F.coalesce(c_ok & g_ok, F.lit(False)))
-    return agg.select("num_records", "avg_correctness", "avg_guidelines", passed.alias("gate_passed"),
+    return agg.select(*by, "num_records", "avg_correctness", "avg_guidelines", passed.alias("gate_passed"),
                       F.when(empty, F.lit("no_data")).when(c_ok & g_ok, F.lit(None)).otherwise(reason)
                       .alias("reason"))

@@ -109,10 +109,21 @@ def gold_with_decoded(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
     return ready.join(responses, ready["file_path"] == responses["doc_ref"], "inner").drop("doc_ref")
 
 
+def extraction_times(silver_df: DataFrame, responses: DataFrame) -> DataFrame:
+    """``file_path, parsed_at, extracted_at`` of every gold row, without decoding any response."""
+    latest = (responses.where(F.col("purpose") == "pipeline").groupBy(F.col("doc_ref").alias("file_path"))
+              .agg(F.max("requested_at").alias("extracted_at")))
+    return extractable(silver_df).select("file_path", "parsed_at").join(latest, "file_path")
+
+
 def gold_with_model(silver_df: DataFrame, model, template: str, prompt_version: int | None = None) -> DataFrame:
     """Extractable silver rows with a model's decoded answer to the rendered prompt; one request per row."""
-    prompts = extractable(silver_df).select("file_path", "full_text", "page_count", "parsed_at",
-                                            F.lit(template).alias("template")) \
+    return ask_model(extractable(silver_df), model, template, prompt_version)
+
+
+def ask_model(documents: DataFrame, model, template: str, prompt_version: int | None = None) -> DataFrame:
+    """Documents with a model's decoded answer to the template filled with their text."""
+    prompts = documents.select("file_path", "full_text", "page_count", "parsed_at", F.lit(template).alias("template")) \
         .withColumn("prompt", render_prompt(F.col("template"), F.col("full_text")))
     answers = decode_response(model.complete(prompts))
     return answers.select("file_path", "full_text", "page_count", "parsed_at", F.current_timestamp().alias("requested_at"),
@@ -179,7 +190,7 @@ class LabelLineModel:
         text = F.when(doc != "", doc).otherwise(F.col("prompt"))
         fields = F.struct(*label_fields(text))
         as_map = F.from_json(F.to_json(fields, {"ignoreNullFields": "false"}), "map<string,string>")
-        wanted = required_fields(F.col(template))
+        wanted = F.array_distinct(required_fields(F.col(template)))
         keys = F.when(F.size(wanted) > 0, wanted).otherwise(F.array(*[F.lit(f) for f in ENTITY_FIELDS]))
         picked = F.map_from_arrays(keys, F.transform(keys, lambda k: F.try_element_at(as_map, k)))
         return prompts.select("*", F.to_json(picked).alias("response"),
@@ -187,6 +198,19 @@ class LabelLineModel:
                               F.lit(self.endpoint).alias("endpoint"))
 
 
+class NoModel:
+    """Gives every prompt the same error in place of an answer."""
+
+    endpoint = "none"
+
+    def __init__(self, error: str):
+        self.error = error
+
+    def complete(self, prompts: DataFrame, template: str = "template") -> DataFrame:
+        return prompts.select("*", F.lit(None).cast("string").alias("response"),
+                              F.lit(self.error).alias("error_message"), F.lit(self.endpoint).alias("endpoint"))
+
+
 CompleteFn = Callable[[list[str]], list[str]]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docgov.config import READ_ACTIONS
@@ -75,6 +75,56 @@ def audit_events(log: DataFrame, namespace: str | None = None, actions: Iterable
     return df.select("event_id", *columns).distinct()
 
 
+def table_reads(log: DataFrame) -> DataFrame:
+    """Successful reads of tables by known users: ``event_id, event_time, table_accessed, reader`` (in lower case).
+
+    An event delivered twice is there twice.
+    """
+    reads = flat_events(log, actions=READ_ACTIONS).where((F.col("status_code") == 200) & F.col("user_email").isNotNull())
+    return reads.select("event_id", "event_time", "table_accessed", F.lower("user_email").alias("reader"))
+
+
+def entitlement_review(grants: DataFrame, reads: DataFrame) -> DataFrame:
+    """Grants beside use, per user: ``unused`` grants, reads with ``no_grant``, or ``ok``."""
+    granted = (grants.where(F.col("user_email").isNotNull()).groupBy(F.lower("user_email").alias("user_email"))
+               .agg(F.array_sort(F.collect_set("jurisdiction")).alias("granted")))
+    used = (reads.distinct().groupBy(F.col("reader").alias("user_email"))
+            .agg(F.count(F.lit(1)).alias("used"), F.max("event_time").alias("last_read")))
+    finding = F.when(F.col("granted").isNull(), "no_grant").when(F.col("used").isNull(), "unused").otherwise("ok")
+    return granted.join(used, "user_email", "full").select(
+        "user_email", F.coalesce("granted", F.array().cast("array<string>")).alias("jurisdictions"),
+        F.coalesce("used", F.lit(0)).alias("reads"), "last_read", finding.alias("finding"))
+
+
+def record_disclosures(records: DataFrame, reads: DataFrame) -> DataFrame:
+    """Each record with the number of users who read its table since, and the first and last such read.
+
+    ``records`` has ``table_accessed`` and ``extracted_at``. A user has seen a record when their
+    last read of its table is not older, so counting last reads from the newest back gives the
+    readers of every record without pairing records with reads. The count runs within each hour
+    of a table and over the totals of its hours, so a busy table spreads over many tasks.
+    """
+    last = reads.groupBy("table_accessed", "reader").agg(F.max("event_time").alias("at"))
+    times = reads.select("table_accessed", F.col("event_time").alias("at"), F.col("event_time").alias("read")).distinct()
+    marks = (records.select("table_accessed", F.col("extracted_at").alias("at"), F.struct(*records.columns).alias("record"))
+             .unionByName(times, allowMissingColumns=True)
+             .unionByName(last.select("table_accessed", "at", F.lit(1).alias("reader")), allowMissingColumns=True)
+             .withColumn("hour", F.date_trunc("hour", "at")))
+    totals = {"readers": F.sum("reader"), "first_read": F.min("read"), "last_read": F.max("read")}
+    after_hour = Window.partitionBy("table_accessed").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = marks.groupBy("table_accessed", "hour").agg(*[t.alias(n) for n, t in totals.items()]).select(
+        "table_accessed", "hour", F.struct(F.sum("readers").over(after_hour).alias("readers"),
+                                           F.min("first_read").over(after_hour).alias("first_read"),
+                                           F.max("last_read").over(after_hour).alias("last_read")).alias("later"))
+    in_hour = Window.partitionBy("table_accessed", "hour").orderBy(F.desc("at")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    seen = marks.withColumns({n: t.over(in_hour) for n, t in totals.items()}).where(F.col("record").isNotNull())
+    return seen.join(hours, ["table_accessed", "hour"], "left").select(
+        "record.*", (F.coalesce("readers", F.lit(0)) + F.coalesce("later.readers", F.lit(0))).alias("readers"),
+        F.least("first_read", "later.first_read").alias("first_read"),
+        F.greatest("last_read", "later.last_read").alias("last_read"))
+
+
 def quality_drift(history: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
     """Hourly gate runs per pipeline: count, unweighted means (NaN and null skipped), status."""
     recent = history.where(F.col("eval_timestamp") > cutoff(as_of, f"{hours} HOURS"))

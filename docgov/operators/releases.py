@@ -115,6 +115,33 @@ def number_new_versions(registry: DataFrame, new: DataFrame) -> DataFrame:
             .drop("_top"))
 
 
+def edited_versions(versions: DataFrame, find: str, replacement: str) -> DataFrame:
+    """The next version of every prompt whose highest one holds ``find``, with each occurrence replaced."""
+    top = versions.groupBy("name").agg(F.max("version").alias("version"),
+                                       F.max_by(F.struct("template", "tags"), "version").alias("top"))
+    return top.where(F.contains("top.template", F.lit(find))).select(
+        "name", (F.col("version") + 1).cast("int").alias("version"),
+        F.replace("top.template", F.lit(find), F.lit(replacement)).alias("template"),
+        F.lit(f"Replace '{find}'").alias("commit_message"), "top.tags", F.current_timestamp().alias("created_at"))
+
+
+def prompt_tenant(name: Column) -> Column:
+    """The schema in a three-part prompt name; null without one."""
+    return F.get(F.split(name, r"\."), F.lit(1))
+
+
+def hold_back(decisions: DataFrame, gates: DataFrame) -> DataFrame:
+    """Decisions, with a BLOCK for every prompt of a tenant whose gate failed.
+
+    ``gates`` has ``pipeline`` (the tenant), ``gate_passed`` and ``reason``.
+    """
+    failed = gates.where(~F.col("gate_passed")).select(F.col("pipeline").alias("_tenant"), F.col("reason").alias("_why"))
+    joined = decisions.join(failed, prompt_tenant(F.col("prompt_name")) == F.col("_tenant"), "left")
+    held = F.col("_tenant").isNotNull()
+    return joined.withColumns({"decision": F.when(held, "BLOCK").otherwise(F.col("decision")),
+                               "reason": F.when(held, F.col("_why")).otherwise(F.col("reason"))}).drop("_tenant", "_why")
+
+
 def decide(s: Column, sv: Column, p: Column, pv: Column, has_production: Column,
            min_correctness: float = 0.7) -> tuple[Column, Column]:
     """(decision, reason) by the release rules; the first matching rule wins.

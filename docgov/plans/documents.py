@@ -8,8 +8,10 @@ purpose ``pipeline`` rows stand in for the extraction model).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docgov.config import DEFAULT_AS_OF
+from docgov.config import DEFAULT_AS_OF, READ_ACTIONS
+from docgov.functions.text import landing_schema
 from docgov.operators import documents as docs
 from docgov.operators import extraction as ext
 from docgov.operators import governance as gov
@@ -108,6 +110,16 @@ def trace_provenance(spark: SparkSession, root: str) -> DataFrame:
     return ext.trace_provenance(gold_extract(spark, root), silver_parse(spark, root), landed_files(spark, root))
 
 
+def record_disclosure_report(spark: SparkSession, root: str) -> DataFrame:
+    """For every extracted record, how many people have read its table since, and when first and last."""
+    records = ext.extraction_times(silver_parse(spark, root), read_table(spark, root, "model_responses")).withColumn(
+        "table_accessed", F.concat(F.lit("finance_main."), landing_schema(F.col("file_path")),
+                                   F.lit(".gold_extracted_entities")))
+    reads = mon.table_reads(read_table(spark, root, "access_log")).where(
+        F.startswith("table_accessed", F.lit("finance_main.")) & F.endswith("table_accessed", F.lit(".gold_extracted_entities")))
+    return mon.record_disclosures(records, reads).drop("table_accessed")
+
+
 def full_text_pii_findings(spark: SparkSession, root: str) -> DataFrame:
     """Extracted texts that still hold e-mail addresses or phone numbers."""
     return ext.pii_findings(gold_extract(spark, root))
@@ -167,6 +179,18 @@ SELECT count(*) AS total_docs, count(parse_error) AS failed_docs,
        coalesce(list_sort(list(DISTINCT parse_error) FILTER (WHERE parse_error IS NOT NULL)), []) AS error_types
 FROM ({SILVER_SQL}) WHERE parsed_at > TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL 24 HOURS
 """
+RECORD_DISCLOSURE_REPORT_SQL = f"""
+WITH answered AS (SELECT doc_ref AS file_path, max(requested_at) AS extracted_at FROM model_responses
+                  WHERE purpose = 'pipeline' GROUP BY 1),
+gold AS (SELECT file_path, parsed_at, extracted_at,
+                'finance_main.' || regexp_extract(file_path, '^/mnt/landing/([^/]+)/', 1) || '.gold_extracted_entities' AS tbl
+         FROM ({SILVER_SQL}) JOIN answered USING (file_path) WHERE parse_error IS NULL AND length(full_text) > 50),
+reads AS (SELECT request_params['full_name_arg'] AS tbl, lower(user_identity.email) AS reader, event_time FROM access_log
+          WHERE action_name IN {READ_ACTIONS} AND response.status_code = 200 AND user_identity.email IS NOT NULL)
+SELECT file_path, parsed_at, extracted_at, count(DISTINCT reader) AS readers, min(event_time) AS first_read,
+       max(event_time) AS last_read
+FROM gold LEFT JOIN reads ON reads.tbl = gold.tbl AND event_time >= extracted_at GROUP BY ALL
+"""
 PROMPT_VERSION_USAGE_SQL = """
 SELECT prompt_name, prompt_version, CAST(requested_at AS DATE) AS day, count(*) AS requests,
        count(error_message) AS failed, count(DISTINCT doc_ref) AS files

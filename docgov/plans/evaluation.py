@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgov.config import DEFAULT_AS_OF, SHARED_NAMESPACE
+from docgov.functions.text import landing_schema
 from docgov.operators import evaluation as ev
 from docgov.operators.extraction import LabelLineModel
 from docgov.plans.documents import gold_extract
-from docgov.session import job_dir, prepare
+from docgov.session import job_dir, prepare, shared_root
 from docgov.sources import catalog
 from docgov.sources.schemas import GATE_HISTORY
 from docgov.sources.tables import read_table
@@ -106,9 +107,27 @@ def score_versions(spark: SparkSession, root: str, versions: DataFrame | None =
                    correctness_judge: ev.PandasJudge | None = None,
                    guideline_judge: ev.PandasJudge | None = None) -> DataFrame:
     """Record counts and mean verdicts of the given prompt versions, or of all."""
-    pairs = _pairs(spark, root, versions)
-    return ev.version_scores(ev.with_judges(ev.scored_pairs(pairs), ev.evaluation_records(pairs), ev.KEYS,
-                                            correctness_judge, guideline_judge))
+    return _judged_means(_pairs(spark, root, versions), correctness_judge, guideline_judge)
+
+
+def _judged_means(pairs: DataFrame, *judges: ev.PandasJudge | None) -> DataFrame:
+    return ev.version_scores(ev.with_judges(ev.scored_pairs(pairs), ev.evaluation_records(pairs), ev.KEYS, *judges))
+
+
+def score_live(spark: SparkSession, root: str, versions: DataFrame, model=None,
+               correctness_judge: ev.PandasJudge | None = None,
+               guideline_judge: ev.PandasJudge | None = None) -> DataFrame:
+    """Record counts and mean verdicts of prompt versions on answers that the model gives now.
+
+    ``versions`` holds registry rows; each is asked about every document of its suite.
+    """
+    shared_root(spark)
+    corpus = read_table(spark, root, "eval_corpus")
+    answers = (model or LabelLineModel()).complete(ev.render_prompts(corpus, versions)).select(
+        F.col("doc_id").alias("doc_ref"), "prompt_name", "prompt_version", "response", "error_message",
+        F.lit("evaluation").alias("purpose"), F.current_timestamp().alias("requested_at"),
+        F.lit(0).alias("response_id")).checkpoint()  # scoring reads the answers more than once
+    return _judged_means(ev.evaluation_pairs(corpus, versions, answers), correctness_judge, guideline_judge)
 
 
 def prompt_evaluation_run(spark: SparkSession, root: str, run_name: str | None = None) -> DataFrame:
@@ -132,6 +151,19 @@ def gate_sample(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> D
     return ev.gate_sample(gold_extract(spark, root), as_of)
 
 
+def tenant_gates(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, min_correctness: float = 0.7,
+                 min_guidelines: float = 0.8, correctness_judge: ev.PandasJudge | None = None,
+                 guideline_judge: ev.PandasJudge | None = None) -> DataFrame:
+    """Gate history rows, with the reason of a miss, for each landing schema's newest 100 extractions of the last day."""
+    sample = ev.gate_sample(gold_extract(spark, root), as_of, per_tenant=True)
+    scores = ev.with_judges(ev.gate_scores(sample, read_table(spark, root, "country_regions")), ev.gate_records(sample),
+                            ("file_path", "parsed_at"), correctness_judge, guideline_judge)
+    outcome = ev.gate_outcome(scores.withColumn("pipeline", landing_schema(F.col("file_path"))), min_correctness,
+                              min_guidelines, by=["pipeline"])
+    return outcome.withColumns({"eval_timestamp": F.current_timestamp(), "correctness_threshold": F.lit(min_correctness),
+                                "guidelines_threshold": F.lit(min_guidelines)})
+
+
 def gate_records(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Gate sample shaped as evaluation records."""
     return ev.gate_records(gate_sample(spark, root, as_of))

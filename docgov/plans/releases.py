@@ -9,19 +9,20 @@ moves of the others; a run never counts its own moves when it decides.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docgov.config import SHARED_NAMESPACE
+from docgov.config import DEFAULT_AS_OF, SHARED_NAMESPACE, SHARED_PROMPT
+from docgov.operators import extraction as ext
 from docgov.operators import releases as rel
 from docgov.operators.evaluation import PandasJudge
-from docgov.plans.evaluation import score_versions
+from docgov.plans.documents import gold_latest_by_file
+from docgov.plans.evaluation import GateFailed, score_live, score_versions, tenant_gates
 from docgov.session import job_dir, prepare
 from docgov.sources import catalog
-from docgov.sources.schemas import ALIAS_EVENTS, RELEASE_AUDIT, RELEASE_AUDIT_RUN
+from docgov.sources.schemas import ALIAS_EVENTS, GATE_HISTORY, PROMPT_VERSIONS, RELEASE_AUDIT, extend
 from docgov.sources.tables import read_table
 
 
@@ -150,6 +151,10 @@ def release_sequence_replay(spark: SparkSession, root: str, min_correctness: flo
     return rel.release_sequence_replay(_versions(spark, root), score_versions(spark, root), min_correctness)
 
 
+def _audit(decisions: DataFrame, path: str, run_id: str) -> DataFrame:
+    return catalog.append_run(decisions.withColumn("timestamp", F.current_timestamp()), path, RELEASE_AUDIT, run_id)
+
+
 def prompt_release_run(spark: SparkSession, root: str, run_id: str | None = None, min_correctness: float = 0.7,
                        raise_on_block: bool = False, events_path: str | None = None,
                        correctness_judge: PandasJudge | None = None,
@@ -164,24 +169,117 @@ def prompt_release_run(spark: SparkSession, root: str, run_id: str | None = None
     run_id = run_id or _default_run_id(root, "release")
     out = job_dir(spark, "prompt_release", root)
     audit_path, events_path = f"{out}/release_audit", events_path or f"{out}/alias_events"
-    audit = catalog.read_or_empty(spark, audit_path, RELEASE_AUDIT_RUN)
-    mine = audit.where(F.col("run_id") == run_id)
-    if mine.isEmpty():
+    if catalog.run_rows(spark, audit_path, RELEASE_AUDIT, run_id).isEmpty():
         # a stop after the moves and before the audit must not change what the audit says
         events = _events(spark, root, events_path, except_run=f"release:{run_id}")
         decisions = _decisions(spark, root, min_correctness, events, correctness_judge=correctness_judge,
                                guideline_judge=guideline_judge).checkpoint()  # moves and audit must agree
         _append_once(spark, rel.promote_events(decisions), events, events_path, f"release:{run_id}")
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = decisions.select(F.lit(now).cast("timestamp").alias("timestamp"), *RELEASE_AUDIT.fieldNames()[1:],
-                                F.lit(run_id).alias("run_id"))
-        catalog.append_table(rows, audit_path, RELEASE_AUDIT_RUN)
-    result = spark.read.parquet(audit_path).where(F.col("run_id") == run_id).select(*RELEASE_AUDIT.fieldNames())
+        _audit(decisions, audit_path, run_id)
+    result = catalog.run_rows(spark, audit_path, RELEASE_AUDIT, run_id).select(*RELEASE_AUDIT.fieldNames())
     if raise_on_block and not result.where(F.col("decision") == "BLOCK").isEmpty():
         raise ReleaseBlocked(f"release run {run_id} blocked at least one prompt")
     return result
 
 
+def prompt_edit_rollout(spark: SparkSession, root: str, find: str = "- doc_date",
+                        replacement: str = "- doc_date\n- compliance_status", run_id: str | None = None,
+                        min_correctness: float = 0.7, registry_path: str | None = None, events_path: str | None = None,
+                        model=None, correctness_judge: PandasJudge | None = None,
+                        guideline_judge: PandasJudge | None = None) -> DataFrame:
+    """Edit all prompts that hold a text, test the new versions live against production, and release the good ones.
+
+    New versions join the registry (those over its size limit go to a quarantine), every
+    document of a prompt's suite is put to the new and the production version, and the release
+    rules decide. A rerun with the same ``run_id`` appends nothing and returns its decisions.
+    """
+    prepare(spark)
+    run_id = run_id or _default_run_id(f"{root}|{find}|{replacement}", "edit")
+    out, tag = job_dir(spark, "prompt_edit", root), f"edit:{run_id}"
+    registry, events_path = registry_path or f"{out}/registry", events_path or f"{out}/alias_events"
+    audit_path = f"{out}/release_audit"
+    if catalog.run_rows(spark, audit_path, RELEASE_AUDIT, run_id).isEmpty():
+        others = catalog.read_or_empty(spark, registry, extend(PROMPT_VERSIONS, ("run_id", "string"))).where(
+            F.col("run_id") != run_id)
+        before = _versions(spark, root).select(*PROMPT_VERSIONS.fieldNames()).unionByName(others.drop("run_id"))
+        edited = rel.edited_versions(before, find, replacement)
+        checked = edited.join(rel.validate_versions(edited), ["name", "version"])
+        new = catalog.append_run(checked.where("accepted"), registry, PROMPT_VERSIONS, run_id)
+        catalog.append_run(checked.where("NOT accepted"), f"{out}/quarantine", PROMPT_VERSIONS, run_id)
+
+        events = _events(spark, root, events_path, except_run=tag)
+        staged = new.select("name", F.lit("staging").alias("alias"), "version", "template",
+                            F.lit(None).cast("string").alias("error"))
+        live = rel.resolve_prompts(before, events, ["production"], new.select("name"))
+        tested = staged.unionByName(live.where("error IS NULL"))
+        scores = score_live(spark, root, tested, model, correctness_judge, guideline_judge)
+        decisions = rel.promotion_decisions(rel.release_candidates(tested, scores), min_correctness).checkpoint()
+        moves = staged.select("name", "alias", "version", F.lit(0).alias("order")).unionByName(rel.promote_events(decisions))
+        _append_once(spark, moves.withColumn("order", F.col("order") + 1), events, events_path, tag)
+        _audit(decisions, audit_path, run_id)
+    return catalog.run_rows(spark, audit_path, RELEASE_AUDIT, run_id).select(
+        "prompt_name", "staging_version", "production_version", "staging_correctness", "staging_guidelines",
+        "production_correctness", "decision", "reason")
+
+
+def tenant_release_workflow(spark: SparkSession, root: str, run_id: str | None = None, as_of: str = DEFAULT_AS_OF,
+                            min_correctness: float = 0.7, min_guidelines: float = 0.8, raise_on_fail: bool = False,
+                            events_path: str | None = None, correctness_judge: PandasJudge | None = None,
+                            guideline_judge: PandasJudge | None = None) -> DataFrame:
+    """Gate each tenant's latest extractions, and release its staged prompts only if the gate passed.
+
+    A tenant is a landing schema. Gate outcomes, alias moves and decisions are appended once for
+    each ``run_id``; with ``raise_on_fail`` a failed gate raises after that. Judges replace the
+    offline verdicts of the gate.
+    """
+    prepare(spark)
+    run_id = run_id or _default_run_id(root, "tenants")
+    out, tag = job_dir(spark, "tenant_release", root), f"release:{run_id}"
+    audit_path, events_path = f"{out}/release_audit", events_path or f"{out}/alias_events"
+    gates = catalog.append_run(
+        tenant_gates(spark, root, as_of, min_correctness, min_guidelines, correctness_judge, guideline_judge),
+        f"{out}/gate_history", extend(GATE_HISTORY, ("reason", "string")), run_id)
+    if catalog.run_rows(spark, audit_path, RELEASE_AUDIT, run_id).isEmpty():
+        events = _events(spark, root, events_path, except_run=tag)
+        decisions = rel.hold_back(_decisions(spark, root, min_correctness, events), gates).checkpoint()
+        _append_once(spark, rel.promote_events(decisions), events, events_path, tag)
+        _audit(decisions, audit_path, run_id)
+    if raise_on_fail and not gates.where("NOT gate_passed").isEmpty():
+        raise GateFailed(f"run {run_id}: the gate failed for at least one tenant")
+    decided = catalog.run_rows(spark, audit_path, RELEASE_AUDIT, run_id).select(
+        rel.prompt_tenant(F.col("prompt_name")).alias("tenant"), "prompt_name", "decision", "reason")
+    seen = gates.select(F.col("pipeline").alias("tenant"), "num_records", "gate_passed")
+    return decided.join(seen, "tenant", "left").select(
+        "tenant", "prompt_name", F.coalesce("num_records", F.lit(0)).alias("num_records"),
+        F.coalesce("gate_passed", F.lit(True)).alias("gate_passed"), "decision", "reason")
+
+
+def reextract_after_promotion(spark: SparkSession, root: str, run_id: str | None = None, model=None) -> DataFrame:
+    """Bring every document's current extraction to the staged version of the shared prompt.
+
+    Only extractions by another version, or failed ones, are put to the model. Its answers are
+    stored before they are merged into the table keyed by file, so no later run asks again.
+    ``reextracted`` marks the rows that this run renewed.
+    """
+    run_id = run_id or _default_run_id(root, "reextract")
+    out = job_dir(spark, "reextraction", root)
+    current = gold_latest_by_file(spark, root)
+    schema = extend(current.schema, ("run_id", "string"))
+    current = ext.merge_latest(current, catalog.read_or_empty(spark, f"{out}/answers", schema))
+    wanted = spark.createDataFrame([(SHARED_PROMPT,)], "name string")
+    prompt = rel.resolve_prompts(_versions(spark, root), _events(spark, root), ["staging"], wanted).first()
+    if prompt.error is None:
+        stale = current.where(~F.col("prompt_version").eqNullSafe(prompt.version) | F.col("extraction_error").isNotNull())
+        answers = ext.flatten_gold(ext.ask_model(stale, model or ext.LabelLineModel(), prompt.template, prompt.version))
+        catalog.append_table(answers.withColumn("run_id", F.lit(run_id)), f"{out}/answers", schema)
+        current = ext.merge_latest(current, spark.read.schema(schema).parquet(f"{out}/answers"))
+    merged = catalog.replace_table(current, f"{out}/gold_latest")
+    mine = catalog.run_rows(spark, f"{out}/answers", current.schema, run_id).select(
+        "file_path", "extracted_at", F.lit(True).alias("reextracted"))
+    return merged.join(mine, ["file_path", "extracted_at"], "left").select(
+        *merged.columns, F.coalesce("reextracted", F.lit(False)).alias("reextracted"))
+
+
 # DuckDB statements of what the registry reports return.
 CURRENT_ALIASES_SQL = """
 SELECT e.name, e.alias, e.version, e.changed_at, e.changed_by,

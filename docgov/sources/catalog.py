@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docgov.session import shared_root
+from docgov.sources.schemas import extend
 
 
 def namespace_path(warehouse: str, namespace: str) -> str:
@@ -77,6 +78,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, nested:
         raise
 
 
+def run_rows(spark: SparkSession, path: str, schema: T.StructType, run_id: str) -> DataFrame:
+    """The rows of a table that one run appended, with their ``run_id``."""
+    return read_or_empty(spark, path, extend(schema, ("run_id", "string"))).where(F.col("run_id") == run_id)
+
+
+def append_run(rows: DataFrame, path: str, schema: T.StructType, run_id: str) -> DataFrame:
+    """Append one run's rows unless it has appended some before; returns those in the table."""
+    spark = rows.sparkSession
+    if run_rows(spark, path, schema, run_id).isEmpty():
+        append_table(rows.withColumn("run_id", F.lit(run_id)), path, extend(schema, ("run_id", "string")))
+    return run_rows(spark, path, schema, run_id)
+
+
 def copy_table(df: DataFrame, path: str, keep_tags: bool = False, tag_key: str = "governance_pii") -> DataFrame:
     """Write a copy of a table to a new location; column tags follow only when asked."""
     cols = []

@@ -63,6 +63,15 @@ CLIENT_DOCUMENTS = T.StructType(
        T.StructField("extraction_date", T.DateType()),
        T.StructField("confidence_score", T.DecimalType(5, 2))])
 
+PROMPT_VERSIONS = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("template", T.StringType()),
+    T.StructField("commit_message", T.StringType()),
+    T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("created_at", T.TimestampType()),
+])
+
 GATE_HISTORY = T.StructType([
     T.StructField("eval_timestamp", T.TimestampType()),
     T.StructField("pipeline", T.StringType()),
@@ -95,9 +104,6 @@ ALIAS_EVENTS = T.StructType([
     T.StructField("changed_by", T.StringType()),
 ])
 
-# Release audit rows as the release job stores them, tagged with the run that wrote them.
-RELEASE_AUDIT_RUN = T.StructType(RELEASE_AUDIT.fields + [T.StructField("run_id", T.StringType())])
-
 
 def extend(schema: T.StructType, *fields: tuple[str, str]) -> T.StructType:
     """A new schema with extra (name, type) fields; the input schema is left unchanged."""
