@@ -171,8 +171,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Both are arrays of ``kind`` (a place in ``KINDS``), ``start`` and ``end``, in that order.
     """
     shared_root(docs.sparkSession)
-    scans = docs.select(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("key"),
-                        scanned(F.col(text_col)).alias("found")).select("doc_id", "key", "found.*").checkpoint()
+    scans = docs.select(F.col(id_col).alias("doc_id"), scanned(F.col(text_col)).alias("found")) \
+        .select("doc_id", "found.*").checkpoint()
+    # the checkpoint fixes the order of rows, so each has a number of its own and copies of a text spread out
+    scans = scans.withColumn("key", F.monotonically_increasing_id())
     extra = discovered(scans, rounds, min_known, confidence)
     return scans.join(extra, "key", "left").select("doc_id", "fixed", F.array_sort(
         F.concat("fixed", F.coalesce("extra", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
