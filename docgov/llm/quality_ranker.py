@@ -3,7 +3,8 @@
 A document has a worth, linear in a few text statistics. Of two documents the one labelled
 good is preferred, with a probability that is the logistic of the difference in worth; the
 weights minimise that loss over pairs. The cut between good and bad is the quantile of worth
-at the share of bad labels, and scores are placed so that the cut gets ``threshold``.
+at the share of bad labels, both over all labelled documents, and scores are placed so that
+the cut gets ``threshold``.
 
 Defined results: null and empty texts are scored as texts without words; without a pair to
 learn from every document scores 0.5; null labels and null ids teach nothing; of a repeated
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docgov.llm.sampling import bounded_sample
+from docgov.session import shared_root
 
 MARKS = b"#*$%&<>{}[]\\^~=_@+/"
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -45,6 +47,18 @@ def text_features(text: bytes | None) -> list[float]:
             min(1.0, text.count(b"\n") / count)]
 
 
+def text_worth(text: Column, weights: tuple[float, ...]) -> Column:
+    """``double``: the weighted sum of the text's statistics."""
+    factors = np.array(weights)
+
+    @F.arrow_udf("double")
+    def worth(texts: pa.Array) -> pa.Array:
+        found = np.array([text_features(t) for t in texts.cast(pa.binary()).to_pylist()]).reshape(-1, len(factors))
+        return pa.array(found @ factors)
+
+    return worth(text)
+
+
 @dataclass(frozen=True)
 class Ranker:
     """Learned weights; ``cut`` is the worth that gets the score ``threshold``."""
@@ -55,22 +69,16 @@ class Ranker:
 
     def score(self, text: Column) -> Column:
         """``double`` between 0 and 1, higher where the text is likelier good."""
-        weights, shift = np.array(self.weights), np.log(self.threshold / (1 - self.threshold)) - self.cut
-
-        @F.arrow_udf("double")
-        def scores(texts: pa.Array) -> pa.Array:
-            found = np.array([text_features(t) for t in texts.cast(pa.binary()).to_pylist()]).reshape(-1, len(weights))
-            return pa.array(1 / (1 + np.exp(-np.clip(found @ weights + shift, -500, 500))))
+        shift = float(np.log(self.threshold / (1 - self.threshold))) - self.cut
+        return 1 / (1 + F.exp(-(text_worth(text, self.weights) + shift)))
 
-        return scores(text)
 
-
-def fit_pairs(features: np.ndarray, good: np.ndarray, threshold: float = 0.3, pairs: int = 60_000,
-              penalty: float = 1e-3, seed: int = 1) -> Ranker:
-    """Learn from ``pairs`` preference pairs drawn between good and bad rows (Newton's method)."""
+def fit_pairs(features: np.ndarray, good: np.ndarray, pairs: int = 60_000, penalty: float = 1e-3,
+              seed: int = 1) -> tuple[float, ...] | None:
+    """Weights from ``pairs`` preference pairs drawn between good and bad rows (Newton's method), None without a pair."""
     best, worst = np.flatnonzero(good), np.flatnonzero(~good)
     if not len(best) or not len(worst):
-        return Ranker((0.0,) * features.shape[1], float(np.log(threshold / (1 - threshold))), threshold)
+        return None
     draw = np.random.default_rng(seed)
     scale = features.std(0) + 1e-9
     scaled = features / scale
@@ -84,18 +92,33 @@ def fit_pairs(features: np.ndarray, good: np.ndarray, threshold: float = 0.3, pa
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
-    worth = np.sort(scaled @ weights)
-    at = len(worst)  # as many rows lie below the cut as have a bad label
-    cut = (worth[at - 1] + worth[at]) / 2
-    return Ranker(tuple(weights / scale), float(cut), threshold)
+    return tuple((weights / scale).tolist())
+
+
+def cut_at_bad_share(labelled: DataFrame) -> float:
+    """The worth below which as many rows lie as have label 0; ``labelled`` has ``id, label, worth`` and both labels.
+
+    Rows are sorted over all tasks; only the sizes of the sorted parts and the two rows beside
+    the cut come back. The id is part of the order so that equal worths spread out too.
+    """
+    shared_root(labelled.sparkSession)
+    # the checkpoint fixes the order of rows; a place is the number of a part and that of a row in it
+    ordered = labelled.orderBy("worth", "id", "label").checkpoint().withColumn("place", F.monotonically_increasing_id())
+    parts = ordered.groupBy(F.shiftright("place", 33).alias("part")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 0).alias("bad")).orderBy("part").collect()
+    beside, start, bad = [], 0, sum(p.bad for p in parts)
+    for p in parts:
+        beside += [(p.part << 33) + rank - start for rank in (bad - 1, bad) if start <= rank < start + p.rows]
+        start += p.rows
+    return ordered.where(F.col("place").isin(beside)).agg(F.avg("worth")).first()[0]
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
         threshold: float = 0.3, max_labelled: int = 10_000) -> Ranker:
-    """Learn from labels 1 (good) and 0 (bad), at most ``max_labelled`` of each value.
+    """Learn from labels 1 (good) and 0 (bad): weights from at most ``max_labelled`` of each value, the cut from all.
 
-    Only the chosen ids are sent to all tasks and only their statistics come back, so both
-    stay within that bound however large the tables are.
+    Only the ids chosen for the weights are sent to all tasks and only their statistics come
+    back, so both stay within that bound however large the tables are.
     """
     wanted = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
         F.col("id").isNotNull() & F.col("label").isin(0, 1))
@@ -110,4 +133,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = found.groupBy("id", "label").agg(*[F.avg(F.col("x")[i]).alias(f"x{i}") for i in range(len(FEATURES))]) \
         .orderBy("id", "label").collect()
     table = np.array([r[2:] for r in rows], float).reshape(-1, len(FEATURES))
-    return fit_pairs(table, np.array([r[1] == 1 for r in rows], bool), threshold)
+    weights = fit_pairs(table, np.array([r[1] == 1 for r in rows], bool))
+    if weights is None:
+        return Ranker((0.0,) * len(FEATURES), float(np.log(threshold / (1 - threshold))), threshold)
+    worths = texts.select("id", text_worth(F.col("text"), weights).alias("worth")).groupBy("id").agg(F.avg("worth").alias("worth"))
+    return Ranker(weights, cut_at_bad_share(worths.join(wanted.distinct(), "id")), threshold)

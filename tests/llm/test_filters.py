@@ -60,6 +60,20 @@ def test_quality_ranking_on_held_out_rows(spark):
     assert {round(r.s, 6) for r in docs.select(nothing.score(F.col("text")).alias("s")).collect()} == {0.5}
 
 
+def test_quality_cut_counts_all_labels_not_the_sample(spark):
+    pick = random.Random(5)
+    rows = []
+    for i in range(400):  # one in eight is bad, and the marks of good and bad texts overlap
+        words = nonsense(pick, "aeinrst", 80).split()
+        share = pick.uniform(0.0, 0.5) if i % 8 else pick.uniform(0.2, 0.7)
+        rows.append((i, " ".join(w + "*" * (pick.random() < share) for w in words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 > 0)) for i in range(400)], "doc_id long, quality int")
+    for most in (40, 10_000):
+        ranker = quality_ranker.fit(docs, labels, max_labelled=most)
+        assert docs.where(ranker.score(F.col("text")) < ranker.threshold).count() == 50
+
+
 def test_languages_on_held_out_rows(spark):
     pick = random.Random(6)
     letters = {"aa": "aeioprst", "bb": "uyhgkzvw"}
