@@ -147,10 +147,11 @@ def discovered(scans: DataFrame, rounds: int = 3, min_known: int = 3, confidence
     sights = scans.select("key", F.explode("sights").alias("s")).select("key", "s.*")
     edges = (sights.select("kind", "value", "seed", F.explode("patterns").alias("pattern"))
              .groupBy("kind", "pattern", "value").agg(F.max("seed").alias("seed")))
-    # only patterns that hold a possible identifier besides seeds can discover one
+    # a pattern that holds seeds only discovers nothing, and one with fewer identifiers than
+    # ``min_known`` never gains trust; all others can, also by identifiers discovered on the way
     useful = edges.groupBy("kind", "pattern").agg(
-        F.count_if("seed").alias("known"), F.count_if(~F.col("seed")).alias("open")).where(
-        (F.col("known") > 0) & (F.col("open") > 0)).select("kind", "pattern")
+        F.count(F.lit(1)).alias("all"), F.count_if(~F.col("seed")).alias("open")).where(
+        (F.col("all") >= min_known) & (F.col("open") > 0)).select("kind", "pattern")
     edges = edges.join(useful, ["kind", "pattern"]).withColumn("belief", F.col("seed").cast("double")).checkpoint()
     for _ in range(rounds):
         trust = edges.groupBy("kind", "pattern").agg(F.sum("belief").alias("known"), F.count(F.lit(1)).alias("all")) \

@@ -145,5 +145,15 @@ def test_personal_data_by_rule_and_by_context(spark):
     assert personal_data.find_personal_data(docs.where("false")).count() == 0
 
 
+def test_discovered_identifiers_give_trust_to_new_patterns(spark):
+    # made-up numbers: the last one stands only beside others that are discovered themselves
+    texts = [f"Well then. call us: +1 (555) 010-{1000 + i} or so" for i in range(12)]
+    texts += [f"Well then. call us: 555 0199 {400 + i} or so" for i in range(6)]
+    texts += [f"Then my desk line 555 0199 {400 + i} rings" for i in range(6)] + ["Then my desk line 555 0199 777 rings"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert [texts[24][s.start:s.end] for s in found[24].spans] == ["555 0199 777"]
+
+
 def test_page_scores_are_numbers():
     assert np.isfinite(quality_ranker.text_features("one".encode())).all()
