@@ -11,9 +11,11 @@ from html import unescape
 from typing import NamedTuple
 
 HIDDEN = "script|style|noscript|template|title|svg|iframe|textarea|select|object|canvas|audio|video"
+ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
+#: Of the hidden elements only an ``svg`` can close itself; names such as ``video-js`` are other elements.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*>|<[a-z/!?][^>]*\Z""", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?/][^>]*>|<[a-z/!?][^>]*\Z", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "

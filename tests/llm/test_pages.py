@@ -36,6 +36,13 @@ def test_article_without_its_surroundings(spark):
     assert sorted((r.page_id, r.t) for r in found) == [(1, text), (1, text), (2, ""), (3, ""), (4, ""), (5, "")]
 
 
+def test_text_after_custom_and_self_closed_elements():
+    for tag in ("<video-js></video-js>", "<title-bar>", '<svg class="a>b" />', "<svg/>"):
+        assert [b.text for b in blocks(f"<p>Before.</p>{tag}<p>After.</p>")] == ["Before.", "After."]
+    for tag in ("<svg><path/>no</svg>", "<video\nsrc='a/'>no</video>", "<script/>no</script>", "<SVG a='/>'>no</SVG>"):
+        assert [b.text for b in blocks(f"<p>Before.</p>{tag}<p>After.</p>")] == ["Before.", "After."]
+
+
 def pages():
     """Made-up pages: copies, short copies, nulls, repeated rows and line breaks in an address."""
     body = "<p>" + "x" * 200
