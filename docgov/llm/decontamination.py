@@ -7,8 +7,8 @@ with Myers' bit-parallel edit distance. Texts are compared as lower-cased words
 digits) joined by one space.
 
 Defined results: null texts and texts without words match nothing, as documents and as
-items; items with one text are all reported; an item found several times gives a match for
-each place. Positions are code points of the document's own text.
+items; items with one text are all reported; an item without an id is reported as null; an item
+found several times gives a match for each place. Positions are code points of the document's own text.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def places(text: str) -> dict[str, int]:
 
 
 class Match(NamedTuple):
-    item: int
+    item: int | None
     edits: int
     start: int
     end: int
@@ -79,7 +79,7 @@ class Match(NamedTuple):
 class Matcher:
     """Finds items (by number, normalised text) in normalised texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
         self.items = [(i, t, int(len(t) * error_rate)) for i, t in items if t]
         self.bits: dict[int, tuple[dict[str, int], dict[str, int]]] = {}
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
@@ -139,11 +139,11 @@ def located(text: str, matches: list[Match]) -> list[Match]:
     return [Match(m.item, m.edits, spans[a][0], spans[b][1]) for m, (a, b) in zip(matches, from_word)]
 
 
-def item_blocks(items: DataFrame, id_col: str, text_col: str, block_chars: int) -> list[list[tuple[int, str]]]:
+def item_blocks(items: DataFrame, id_col: str, text_col: str, block_chars: int) -> list[list[tuple[int | None, str]]]:
     """The test items, normalised, in blocks of bounded size."""
     blocks, size = [[]], 0
     rows = items.select(F.col(id_col).cast("long"), F.col(text_col)).where(
-        F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).distinct().orderBy(id_col, text_col)
+        F.col(text_col).isNotNull()).distinct().orderBy(id_col, text_col)
     for item, text in rows.toLocalIterator():
         if size > block_chars:
             blocks.append([])
@@ -160,7 +160,7 @@ def benchmark_matches(text: Column, items: DataFrame, id_col: str = "item_id", t
     ``error_rate`` is the share of an item's characters that may differ. The test set is a
     stated query set; each task searches for it in blocks of about ``block_chars`` characters.
     """
-    def search(block: list[tuple[int, str]]) -> Column:
+    def search(block: list[tuple[int | None, str]]) -> Column:
         matchers: list[Matcher] = []
 
         @F.arrow_udf(MATCHES)

@@ -127,6 +127,13 @@ def test_edited_benchmark_items_are_found(spark):
             assert whole.split()[0] == items[r.m.item][1].split()[0]
 
 
+def test_items_without_an_id_are_found(spark):
+    bench = spark.createDataFrame([(None, "which river is the longest"), (3, "what is the highest hill")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "Q: Which river is the longest?"), (2, "The river is long.")], "doc_id int, text string")
+    found = docs.select("doc_id", F.explode(decontamination.benchmark_matches(F.col("text"), bench)).alias("m")).collect()
+    assert [(r.doc_id, r.m.item, r.m.start, r.m.end) for r in found] == [(1, None, 3, 29)]
+
+
 def test_personal_data_by_rule_and_by_context(spark):
     # made-up contacts and numbers
     rows = list(ODD) + [(i, f"Well then. call us: +1 (555) 010-{1000 + i} or so", "x") for i in range(12)]
