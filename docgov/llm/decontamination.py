@@ -4,7 +4,8 @@ Each test item gets an error budget from its length and is cut into one piece mo
 With at most that many edits, one piece at least stays whole, so one Aho-Corasick pass over a
 document finds a piece of every leaked item; around each hit the whole item is then verified
 with Myers' bit-parallel edit distance. Texts are compared as lower-cased words (letters and
-digits) joined by one space.
+digits) joined by one space. The spaces around an item belong to it, so a word is not found
+inside a longer one, and a long item that runs into another word has one edit more.
 
 Defined results: null texts and texts without words match nothing, as documents and as
 items; items with one text are all reported; an item without an id is reported as null; an item
@@ -80,7 +81,7 @@ class Matcher:
     """Finds items (by number, normalised text) in normalised texts."""
 
     def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
-        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items if t]
+        self.items = [(i, f" {t} ", int(len(t) * error_rate)) for i, t in items if t]
         self.bits: dict[int, tuple[dict[str, int], dict[str, int]]] = {}
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text, budget) in enumerate(self.items):
@@ -96,6 +97,7 @@ class Matcher:
         """Matches in a normalised text, each item's in order and not overlapping."""
         if not self.items or not text:
             return
+        text = f" {text} "
         begins: dict[int, set[int]] = defaultdict(set)
         for end, (length, where) in self.pieces.iter(text):
             for n, offset in where:
@@ -111,8 +113,9 @@ class Matcher:
                 else:
                     found = self.verify(n, text, max(done, begin - budget), begin + len(pattern) + budget)
                 if found:
-                    done = found[2]
-                    yield Match(item, *found)
+                    edits, start, end = found
+                    done = end - (text[end - 1] == " ")  # the next item may begin with the same space
+                    yield Match(item, edits, start - 1 + (text[start] == " "), done - 1)
 
     def verify(self, n: int, text: str, start: int, stop: int) -> tuple[int, int, int] | None:
         """Edits, start and end of the item within a window, or None if over its budget."""

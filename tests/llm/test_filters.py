@@ -134,6 +134,13 @@ def test_items_without_an_id_are_found(spark):
     assert [(r.doc_id, r.m.item, r.m.start, r.m.end) for r in found] == [(1, None, 3, 29)]
 
 
+def test_items_are_whole_words():
+    matcher = decontamination.Matcher([(1, "art"), (2, "the longest river of the country")], 0.08)
+    assert not list(matcher.find("a party started smart"))
+    assert list(matcher.find("art art party art")) == [(1, 0, 0, 3), (1, 0, 4, 7), (1, 0, 14, 17)]
+    assert [m[:2] for m in matcher.find("the longest river of the countryside")] == [(2, 1)]
+
+
 def test_personal_data_by_rule_and_by_context(spark):
     # made-up contacts and numbers
     rows = list(ODD) + [(i, f"Well then. call us: +1 (555) 010-{1000 + i} or so", "x") for i in range(12)]
