@@ -13,13 +13,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docgov.llm import (decontamination, language_id, main_text, personal_data, piece_codec, quality_ranker,
+from docgov.llm import (byte_codec, decontamination, language_id, main_text, personal_data, piece_codec, quality_ranker,
                         quality_rules, simhash, token_counts, web_archive)
 from docgov.llm.sampling import fold
 from docgov.session import prepare, shared_root
 from docgov.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 4096
 #: Archives are kept small enough that a few hundred megabytes of pages keep several tasks busy.
 ARCHIVE_FILE_BYTES, ARCHIVE_SHARD_BYTES = 64 << 20, 24 << 20
@@ -43,6 +44,15 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
                        F.sha2(piece_codec.decode(F.col("ids"), piece_model()), 256).alias("decoded_sha256"))
 
 
+def byte_level_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document to byte-level BPE ids, decode them, and digest both."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
+    docs = read_table(prepare(spark), root, "documents").select("doc_id", byte_codec.encode(F.col("text"), path).alias("ids"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(byte_codec.packed(F.col("ids")), 256).alias("ids_sha256"),
+                       F.sha2(byte_codec.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context length."""
     docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
