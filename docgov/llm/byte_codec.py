@@ -19,15 +19,16 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Characters of the words remembered per Python worker; beyond it the memory starts anew.
-MEMORY_CHARS = 8_000_000
+MEMORY_CHARS = 4_000_000
 #: Characters split into words at once; longer texts are read in several slices.
 SLICE_CHARS = 2_000_000
 #: Words encoded together, in the same merge rounds.
@@ -51,9 +52,9 @@ class MergeTable:
 
     def __init__(self, spec: dict):
         vocab, letters = spec["model"]["vocab"], byte_letters()
-        self.tokens = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
-        self.base = max(self.tokens) + 1
-        of_byte = {token[0]: i for i, token in self.tokens.items() if len(token) == 1}
+        tokens = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
+        self.base = max(tokens) + 1
+        of_byte = {token[0]: i for i, token in tokens.items() if len(token) == 1}
         self.byte_id = np.array([of_byte[b] for b in range(256)], "i4")
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         left = np.array([vocab[a] for a, _ in pairs], "i8")
@@ -68,10 +69,10 @@ class MergeTable:
         keys = left * self.base + right
         order = np.argsort(keys)
         self.keys, self.rank, self.into = keys[order], rank[order], into[order]
-        self.longest = max(map(len, self.tokens.values()))
+        self.longest = max(map(len, tokens.values()))
         #: whether two bytes stand side by side in any token; no merge reaches across others
         self.touching = np.zeros((256, 256), bool)
-        for token in self.tokens.values():
+        for token in tokens.values():
             codes = np.frombuffer(token, "u1")
             self.touching[codes[:-1], codes[1:]] = True
 
@@ -144,10 +145,10 @@ class MergeTable:
 
 
 class Splitter:
-    """Cuts texts into words as the tokenizer does; classes of characters are learned from it."""
+    """Cuts texts into words as the library does; classes of characters are learned from it."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.rule = tokenizer.pre_tokenizer
+    def __init__(self):
+        self.rule = ByteLevel(add_prefix_space=False)
         self.seen: set[str] = set()
         self.classes = {"letter": "", "number": "", "space": ""}
 
@@ -178,26 +179,43 @@ class Splitter:
         return self.words.findall(text)
 
 
-class Codec:
-    """Encoder and decoder of one tokenizer file."""
+def specification(path: str) -> dict:
+    """The tokenizer file's content, if it is one that this module encodes exactly."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, rule = spec["model"], spec["pre_tokenizer"] or {}
+    plain = model["type"] == "BPE" and not any(model.get(k) for k in (
+        "dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges"))
+    if not plain or spec["normalizer"] or rule.get("type") != "ByteLevel" or rule["add_prefix_space"] \
+            or not rule.get("use_regex", True) or (spec["decoder"] or {}).get("type") != "ByteLevel":
+        raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
+    if any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that take in their surroundings are not supported")
+    return spec
+
+
+class Decoder:
+    """Turns ids back into text."""
+
+    def __init__(self, path: str):
+        spec, letters = specification(path), byte_letters()
+        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+        self.bytes_of |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+    def decode(self, ids: list[int] | None) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids or [])).decode(errors="replace")
+
+
+class Encoder:
+    """Encodes texts with one tokenizer file, remembering words it has seen."""
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        spec = json.loads(tokenizer.to_str())
-        model, rule = spec["model"], spec["pre_tokenizer"] or {}
-        plain = model["type"] == "BPE" and not any(model.get(k) for k in (
-            "dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges"))
-        if not plain or spec["normalizer"] or rule.get("type") != "ByteLevel" or rule["add_prefix_space"] \
-                or not rule.get("use_regex", True) or (spec["decoder"] or {}).get("type") != "ByteLevel":
-            raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
+        spec = specification(path)
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        if any(t[k] for t in spec["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
-            raise ValueError("added tokens that take in their surroundings are not supported")
         self.added = {text: np.array([i], "<i4").tobytes() for text, i in added.items()}
         longest_first = sorted(map(re.escape, added), key=len, reverse=True)
         self.marks = re.compile(f"({'|'.join(longest_first)})") if added else None
-        self.merges, self.splitter = MergeTable(spec), Splitter(tokenizer)
-        self.bytes_of = self.merges.tokens | {i: text.encode() for text, i in added.items()}
+        self.merges, self.splitter = MergeTable(spec), Splitter()
         self.forget()
 
     def forget(self) -> None:
@@ -247,18 +265,17 @@ class Codec:
         settle()
         return list(map(bytes, found))
 
-    def decode(self, ids: list[int] | None) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids or [])).decode(errors="replace")
-
 
-_CODECS: dict[str, Codec] = {}
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, loaded once per Python process."""
+    return Encoder(path)
 
 
-def codec(path: str) -> Codec:
-    """The codec of a tokenizer file, one per Python process."""
-    if path not in _CODECS:
-        _CODECS[path] = Codec(path)
-    return _CODECS[path]
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The decoder of a tokenizer file, loaded once per Python process."""
+    return Decoder(path)
 
 
 def encode(text: Column, path: str) -> Column:
@@ -266,7 +283,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        packed = codec(path).encode_all(t.as_py() for t in texts)
+        packed = encoder(path).encode_all(t.as_py() for t in texts)
         offsets = np.zeros(len(packed) + 1, "i4")
         np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
@@ -280,7 +297,7 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
-        return pa.array([codec(path).decode(r.values.to_pylist() if r.is_valid else None) for r in rows], pa.string())
+        return pa.array([decoder(path).decode(r.values.to_pylist() if r.is_valid else None) for r in rows], pa.string())
 
     return text_of(ids)
 

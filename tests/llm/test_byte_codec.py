@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docgov.llm import byte_codec
-from docgov.llm.byte_codec import codec, decode, encode, packed
+from docgov.llm.byte_codec import decode, decoder, encode, encoder, packed
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -21,7 +21,7 @@ def library():
 
 
 def ids_of(texts):
-    return [np.frombuffer(ids, "<i4").tolist() for ids in codec(PATH).encode_all(texts)]
+    return [np.frombuffer(ids, "<i4").tolist() for ids in encoder(PATH).encode_all(texts)]
 
 
 def odd_texts(amount):
@@ -57,7 +57,7 @@ def test_decoding_any_ids_matches_the_library(library):
     pick = random.Random(4)
     for _ in range(3000):
         ids = [pick.randrange(256 if pick.random() < 0.5 else 50_257) for _ in range(pick.randint(0, 8))]
-        assert codec(PATH).decode(ids) == library.decode(ids, skip_special_tokens=False), ids
+        assert decoder(PATH).decode(ids) == library.decode(ids, skip_special_tokens=False), ids
 
 
 def test_columns_take_nulls_empty_tables_and_other_columns(spark, library):
@@ -79,4 +79,4 @@ def test_other_kinds_of_tokenizers_are_refused(tmp_path, library):
     path = tmp_path / "lower.json"
     path.write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="no plain byte-level"):
-        byte_codec.Codec(str(path))
+        byte_codec.Encoder(str(path))
