@@ -1,10 +1,9 @@
-from docgov import __version__
-from docgov.session import job_dir, shared_root
+from docgov.session import STATE_FORMAT, job_dir, shared_root
 
 
-def test_job_folders_are_stable_per_root_and_version(spark, small):
+def test_job_folders_are_stable_per_root(spark, small):
     root = shared_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = job_dir(spark, "flow", small), job_dir(spark, "flow", small + "/")
-    assert a == b and a.startswith(f"{root}/docgov/v{__version__}/flow/")
+    assert a == b and a.startswith(f"{root}/docgov/state-{STATE_FORMAT}/flow/")
     assert job_dir(spark, "flow", small + "x") != a
