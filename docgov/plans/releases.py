@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from docgov.config import DEFAULT_AS_OF, SHARED_NAMESPACE, SHARED_PROMPT
 from docgov.operators import extraction as ext
+from docgov.operators import registry as reg
 from docgov.operators import releases as rel
 from docgov.operators.evaluation import PandasJudge
 from docgov.plans.documents import gold_latest_by_file
 from docgov.plans.evaluation import GateFailed, score_live, score_versions, tenant_gates
-from docgov.session import job_dir, prepare
+from docgov.session import job_dir, prepare, shared_root
 from docgov.sources import catalog
-from docgov.sources.schemas import ALIAS_EVENTS, GATE_HISTORY, PROMPT_VERSIONS, RELEASE_AUDIT, extend
+from docgov.sources.schemas import (ALIAS_EVENTS, GATE_HISTORY, PROMPT_VERSIONS, RELEASE_AUDIT, REQUEST_OUTCOMES,
+                                    extend)
 from docgov.sources.tables import read_table
 
 
@@ -39,8 +41,15 @@ def _events(spark: SparkSession, root: str, appended: str | None = None, except_
     base = read_table(spark, root, "alias_events").select(*ALIAS_EVENTS.fieldNames())
     if appended is None:
         return base
-    more = catalog.read_or_empty(spark, appended, ALIAS_EVENTS)
-    return base.unionByName(more.where(~F.col("changed_by").eqNullSafe(except_run)))
+    more = catalog.committed_rows(spark, appended, ALIAS_EVENTS).where(
+        ~F.col("changed_by").eqNullSafe(except_run) & ~F.col("run_id").eqNullSafe(except_run))
+    return base.unionByName(more.drop("run_id"))
+
+
+def _registry(spark: SparkSession, root: str, appended: str, except_run: str) -> DataFrame:
+    """Prompt versions of the input and of the table ``appended``, but for those of one run."""
+    more = catalog.committed_rows(spark, appended, PROMPT_VERSIONS).where(~F.col("run_id").eqNullSafe(except_run))
+    return _versions(spark, root).select(*PROMPT_VERSIONS.fieldNames()).unionByName(more.drop("run_id"))
 
 
 def _default_run_id(root: str, job: str) -> str:
@@ -82,6 +91,42 @@ def register_prompts(spark: SparkSession, root: str) -> DataFrame:
     return checked.join(stored, keys, "left_semi")
 
 
+def prompt_registry_changes(spark: SparkSession, root: str, run_id: str | None = None, registry_path: str | None = None,
+                            events_path: str | None = None) -> DataFrame:
+    """Register the requested prompt versions, then make the requested alias moves; returns every request's outcome.
+
+    Accepted versions join the registry and rejected ones its quarantine, with the reason; accepted
+    moves are numbered after every earlier one. A rerun with the same ``run_id`` appends nothing and
+    returns the same outcomes. Give other jobs the same paths to let them build on the changes.
+    """
+    prepare(spark)
+    run_id = run_id or _default_run_id(root, "changes")
+    out = job_dir(spark, "registry_changes", root)
+    registry, events_path = registry_path or f"{out}/registry", events_path or f"{out}/alias_events"
+    if catalog.run_rows(spark, f"{out}/outcomes", REQUEST_OUTCOMES, run_id).isEmpty():
+        asked, moves = read_table(spark, root, "version_requests"), read_table(spark, root, "alias_requests")
+        before, events = _registry(spark, root, registry, run_id), _events(spark, root, events_path, except_run=run_id)
+        shared_root(spark)
+        versions = reg.settle_versions(asked, before).checkpoint()  # numbers, texts and outcomes must agree
+        texts = asked.drop("name", "version").join(versions, "request_id").withColumn("created_at", F.current_timestamp())
+        new = catalog.append_run(texts.where("error IS NULL"), registry, PROMPT_VERSIONS, run_id)
+        catalog.append_run(texts.where("error IS NOT NULL"), f"{out}/quarantine",
+                           extend(PROMPT_VERSIONS, ("request_id", "bigint"), ("error", "string")), run_id)
+
+        known = before.select("name", "version").unionByName(new.select("name", "version"))
+        settled = reg.settle_aliases(moves, known, rel.current_aliases(events, before)).checkpoint()
+        numbers = events.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")).crossJoin(
+            moves.agg(F.min("request_id").alias("first")))
+        made = (moves.join(settled.where("error IS NULL").select("request_id"), "request_id").crossJoin(F.broadcast(numbers))
+                .withColumns({"seq": F.expr("top + 1 + request_id - first"), "changed_at": F.current_timestamp(),
+                              "changed_by": F.col("requested_by")}))
+        catalog.append_run(made, events_path, ALIAS_EVENTS, run_id)
+        outcomes = versions.withColumn("request", F.lit("version")).unionByName(
+            settled.withColumn("request", F.lit("alias")), allowMissingColumns=True)
+        catalog.append_run(outcomes, f"{out}/outcomes", REQUEST_OUTCOMES, run_id)
+    return catalog.run_rows(spark, f"{out}/outcomes", REQUEST_OUTCOMES, run_id).drop("run_id")
+
+
 def _decisions(spark: SparkSession, root: str, min_correctness: float = 0.7, events: DataFrame | None = None,
                **judges: PandasJudge | None) -> DataFrame:
     """Decisions per staged prompt; only staging and production versions are scored."""
@@ -199,9 +244,7 @@ def prompt_edit_rollout(spark: SparkSession, root: str, find: str = "- doc_date"
     registry, events_path = registry_path or f"{out}/registry", events_path or f"{out}/alias_events"
     audit_path = f"{out}/release_audit"
     if catalog.run_rows(spark, audit_path, RELEASE_AUDIT, run_id).isEmpty():
-        others = catalog.read_or_empty(spark, registry, extend(PROMPT_VERSIONS, ("run_id", "string"))).where(
-            F.col("run_id") != run_id)
-        before = _versions(spark, root).select(*PROMPT_VERSIONS.fieldNames()).unionByName(others.drop("run_id"))
+        before = _registry(spark, root, registry, run_id)
         edited = rel.edited_versions(before, find, replacement)
         checked = edited.join(rel.validate_versions(edited), ["name", "version"])
         new = catalog.append_run(checked.where("accepted"), registry, PROMPT_VERSIONS, run_id)

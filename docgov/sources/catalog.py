@@ -7,6 +7,8 @@ can query them by name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,16 +80,40 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, nested:
         raise
 
 
+#: Which attempts of which runs were completed.
+COMMITS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("attempt", T.StringType()),
+                        T.StructField("committed_at", T.TimestampType())])
+
+
+def committed_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows that runs appended to a table, with their ``run_id``: those of each run's first completed attempt.
+
+    A run that stopped while writing leaves rows that nobody sees; of two runs with one id at the
+    same time, one set of rows counts. Rows appended without an attempt count as they are.
+    """
+    columns = extend(schema, ("run_id", "string"))
+    rows = read_or_empty(spark, path, extend(columns, ("attempt", "string")))
+    first = read_or_empty(spark, f"{path}_commits", COMMITS).groupBy("run_id").agg(
+        F.min(F.struct("committed_at", "attempt"))["attempt"].alias("_first"))
+    return (rows.join(first, "run_id", "left").where("attempt IS NULL OR attempt = _first")
+            .select(*columns.fieldNames()))
+
+
 def run_rows(spark: SparkSession, path: str, schema: T.StructType, run_id: str) -> DataFrame:
     """The rows of a table that one run appended, with their ``run_id``."""
-    return read_or_empty(spark, path, extend(schema, ("run_id", "string"))).where(F.col("run_id") == run_id)
+    return committed_rows(spark, path, schema).where(F.col("run_id") == run_id)
 
 
 def append_run(rows: DataFrame, path: str, schema: T.StructType, run_id: str) -> DataFrame:
-    """Append one run's rows unless it has appended some before; returns those in the table."""
+    """Append one run's rows unless it has completed that before; returns those in the table."""
     spark = rows.sparkSession
-    if run_rows(spark, path, schema, run_id).isEmpty():
-        append_table(rows.withColumn("run_id", F.lit(run_id)), path, extend(schema, ("run_id", "string")))
+    done = read_or_empty(spark, f"{path}_commits", COMMITS).where(F.col("run_id") == run_id)
+    if done.isEmpty() and run_rows(spark, path, schema, run_id).isEmpty():
+        attempt = uuid.uuid4().hex
+        append_table(rows.withColumns({"run_id": F.lit(run_id), "attempt": F.lit(attempt)}), path,
+                     extend(schema, ("run_id", "string"), ("attempt", "string")))
+        append_table(spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(attempt).alias("attempt"),
+                                           F.current_timestamp().alias("committed_at")), f"{path}_commits", COMMITS)
     return run_rows(spark, path, schema, run_id)
 
 

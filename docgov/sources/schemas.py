@@ -95,6 +95,17 @@ RELEASE_AUDIT = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+#: What became of a request for a prompt version or an alias move.
+REQUEST_OUTCOMES = T.StructType([
+    T.StructField("request", T.StringType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("alias", T.StringType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("previous_version", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
 ALIAS_EVENTS = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("alias", T.StringType()),
