@@ -6,6 +6,7 @@ and a reader's own filters are pushed below them onto stored values.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -68,3 +69,9 @@ def register_sql_functions(spark) -> None:
     """Define the policy functions as temporary SQL functions of the session."""
     for name, (params, returns, body) in SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
+
+
+def mask_sql(tag: str, value: str) -> str:
+    """SQL of the mask that a tag stands for, applied to the SQL of a value."""
+    parameter, _, body = SQL_FUNCTIONS[MASK_BY_TAG[tag].__name__]
+    return re.sub(rf"\b{parameter.split()[0]}\b", lambda _: value, body)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docgov.config import ENTITY_FIELDS
 from docgov.functions import json as J
@@ -49,6 +50,16 @@ def yes_share(verdict: Column) -> Column:
     return F.avg(F.when(verdict == "yes", 1.0).otherwise(0.0))
 
 
+def is_numeric(scores: DataFrame, verdict: str) -> bool:
+    return isinstance(scores.schema[verdict].dataType, T.NumericType)
+
+
+def mean_verdict(scores: DataFrame, verdict: str) -> Column:
+    """Mean of a judge's numbers, nulls and NaN skipped, or the share of ``yes`` verdicts."""
+    c = F.col(verdict)
+    return F.avg(F.when(~F.isnan(c), c)) if is_numeric(scores, verdict) else yes_share(c)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Corpus and pairs
 
@@ -224,8 +235,8 @@ def aggregate_scores(results: DataFrame, scorer: str, by: list[str] | None = Non
 def version_scores(scored: DataFrame) -> DataFrame:
     """Per prompt version: pairs and the shares of ``yes`` verdicts."""
     return (scored.groupBy("prompt_name", "prompt_version")
-            .agg(F.count(F.lit(1)).alias("records"), yes_share(F.col("correctness")).alias("avg_correctness"),
-                 yes_share(F.col("guidelines")).alias("avg_guidelines")))
+            .agg(F.count(F.lit(1)).alias("records"), mean_verdict(scored, "correctness").alias("avg_correctness"),
+                 mean_verdict(scored, "guidelines").alias("avg_guidelines")))
 
 
 def guideline_breakdown(checks: DataFrame) -> DataFrame:
@@ -327,10 +338,11 @@ class PandasJudge:
 
     ``records`` carries query, response, expected_facts and source_text. An exception
     marks the batch's verdicts null with the error as rationale; the job never fails.
+    Verdicts are ``yes`` or ``no``, or with ``numeric`` grades from 0 to 1.
     """
 
-    def __init__(self, fn: JudgeFn, name: str):
-        self.fn, self.name = fn, name
+    def __init__(self, fn: JudgeFn, name: str, numeric: bool = False):
+        self.fn, self.name, self.numeric = fn, name, numeric
 
     def judge(self, pairs: DataFrame) -> DataFrame:
         return self.judge_records(evaluation_records(pairs), KEYS)
@@ -338,7 +350,8 @@ class PandasJudge:
     def judge_records(self, records: DataFrame, keys: Iterable[str]) -> DataFrame:
         """Verdict and rationale per record, under the columns that name it."""
         fn, name, keys = self.fn, self.name, list(keys)
-        schema = extend(records.select(*keys).schema, ("verdict", "string"), ("rationale", "string"), ("judge", "string"))
+        kind = "double" if self.numeric else "string"
+        schema = extend(records.select(*keys).schema, ("verdict", kind), ("rationale", "string"), ("judge", "string"))
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
@@ -403,17 +416,16 @@ def valid_place_names(regions: DataFrame) -> DataFrame:
     return names.select(F.lower(J.trim_ws(F.col("n"))).alias("__place")).distinct()
 
 
-def gate_scores(sample: DataFrame, regions: DataFrame) -> DataFrame:
-    """Offline gate verdicts: correctness from the four format facts, guidelines from the rule list."""
+def gate_checks(sample: DataFrame, regions: DataFrame) -> DataFrame:
+    """The four format facts and the five guideline rules of each extraction, as two arrays of booleans."""
     names = broadcast_if_small(valid_place_names(regions), 10_000)
     keyed = sample.withColumn("__j", F.lower(J.trim_ws(F.col("jurisdiction"))))
     joined = keyed.join(names, keyed["__j"] == names["__place"], "left")
     text = F.col("full_text")
     date_ok = F.col("doc_date").isNull() | iso_date(F.col("doc_date"))
-    facts = (F.coalesce(F.col("doc_type").isin(*DOC_TYPES), F.lit(False))
-             & (~F.coalesce(text.rlike(ISIN_WORD_PATTERN), F.lit(False)) | F.col("isin").isNotNull())
-             & date_ok
-             & F.col("__place").isNotNull())
+    facts = (F.col("doc_type").isin(*DOC_TYPES),
+             ~F.coalesce(text.rlike(ISIN_WORD_PATTERN), F.lit(False)) | F.col("isin").isNotNull(),
+             date_ok, F.col("__place").isNotNull())
     no_blank = F.lit(True)
     for f in ENTITY_FIELDS:
         if f != "risk_rating":
@@ -421,14 +433,54 @@ def gate_scores(sample: DataFrame, regions: DataFrame) -> DataFrame:
     found = F.lit(True)
     for f in ("fund_name", "isin", "client_name", "ongoing_charges"):
         found = found & (F.col(f).isNull() | F.coalesce(contains_ci(text, F.col(f)), F.lit(False)))
-    rules = (no_blank
-             & (F.col("isin").isNull() | F.col("isin").rlike(r"^[A-Za-z]{2}[A-Za-z0-9]{10}\z"))
-             & (F.col("risk_rating").isNull() | F.col("risk_rating").between(1, 7))
-             & date_ok & found)
+    rules = (no_blank, F.col("isin").isNull() | F.col("isin").rlike(r"^[A-Za-z]{2}[A-Za-z0-9]{10}\z"),
+             F.col("risk_rating").isNull() | F.col("risk_rating").between(1, 7), date_ok, found)
+    return joined.select(*sample.columns, *[F.array(*[F.coalesce(c, F.lit(False)) for c in checks]).alias(name)
+                                            for name, checks in (("facts", facts), ("rules", rules))])
+
+
+def gate_scores(sample: DataFrame, regions: DataFrame) -> DataFrame:
+    """Offline gate verdicts: correctness from the four format facts, guidelines from the rule list."""
+    ok = F.col("extraction_error").isNull()
+    return gate_checks(sample, regions).select("file_path", "parsed_at", *[
+        yes_no(ok & F.forall(checks, lambda c: c)).alias(verdict)
+        for verdict, checks in (("correctness", "facts"), ("guidelines", "rules"))])
+
+
+def gate_grades(sample: DataFrame, regions: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+    """The checks that each extraction passes, counted, and how many there are; failed extractions pass none."""
     ok = F.col("extraction_error").isNull()
-    return joined.select("file_path", "parsed_at",
-                         F.when(ok & facts, F.lit("yes")).otherwise(F.lit("no")).alias("correctness"),
-                         F.when(ok & rules, F.lit("yes")).otherwise(F.lit("no")).alias("guidelines"))
+    return gate_checks(sample, regions).select("file_path", "parsed_at", *carry, *[
+        column for grade, checks in (("correctness", "facts"), ("guidelines", "rules")) for column in (
+            F.when(ok, F.size(F.filter(checks, lambda c: c))).otherwise(0).alias(f"{grade}_held"),
+            F.size(checks).alias(f"{grade}_of"))])
+
+
+def graded_outcome(grades: DataFrame, by: Iterable[str], min_correctness: float = 0.7, min_guidelines: float = 0.8) -> DataFrame:
+    """Mean grades per group, and whether they, or the shares of full marks, reach the thresholds.
+
+    A column named ``correctness`` or ``guidelines`` holds a judge's verdicts, which take the place of
+    the counted checks. Means are single divisions, so one that equals its threshold passes.
+    """
+    means, shares = [], []
+    for grade in ("correctness", "guidelines"):
+        if grade in grades.columns:
+            verdict = F.col(grade)
+            means.append(mean_verdict(grades, grade))
+            full = verdict >= 1.0 if is_numeric(grades, grade) else verdict == "yes"
+        else:
+            held, of = F.col(f"{grade}_held"), F.col(f"{grade}_of")
+            means.append(share(F.sum(held), F.sum(of)))
+            full = held == of
+        shares.append(share(F.count_if(F.coalesce(full, F.lit(False))), F.count(F.lit(1))))
+    found = grades.groupBy(*by).agg(F.count(F.lit(1)).alias("num_records"), means[0].alias("avg_correctness"),
+                                    means[1].alias("avg_guidelines"), shares[0].alias("_c"), shares[1].alias("_g"))
+
+    def passed(c: str, g: str) -> Column:
+        return F.coalesce((F.col(c) >= min_correctness) & (F.col(g) >= min_guidelines), F.lit(False))
+
+    return found.select(*by, "num_records", "avg_correctness", "avg_guidelines",
+                        passed("avg_correctness", "avg_guidelines").alias("gate_passed"), passed("_c", "_g").alias("strict_passed"))
 
 
 def gate_outcome(scores: DataFrame, min_correctness: float = 0.7, min_guidelines: float = 0.8,
@@ -438,8 +490,8 @@ def gate_outcome(scores: DataFrame, min_correctness: float = 0.7, min_guidelines
     An empty sample passes as ``no_data``, or fails with that reason when ``on_empty="fail"``.
     """
     agg = scores.groupBy(*by).agg(F.count(F.lit(1)).alias("num_records"),
-                                  yes_share(F.col("correctness")).alias("avg_correctness"),
-                                  yes_share(F.col("guidelines")).alias("avg_guidelines"))
+                                  mean_verdict(scores, "correctness").alias("avg_correctness"),
+                                  mean_verdict(scores, "guidelines").alias("avg_guidelines"))
     c, g = F.col("avg_correctness"), F.col("avg_guidelines")
     c_ok, g_ok = c >= min_correctness, g >= min_guidelines
     empty = F.col("num_records") == 0

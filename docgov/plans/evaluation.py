@@ -164,6 +164,21 @@ def tenant_gates(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, min
                                 "guidelines_threshold": F.lit(min_guidelines)})
 
 
+def graded_gate_backtest(spark: SparkSession, root: str, min_correctness: float = 0.7, min_guidelines: float = 0.8,
+                         correctness_judge: ev.PandasJudge | None = None,
+                         guideline_judge: ev.PandasJudge | None = None) -> DataFrame:
+    """The quality gate replayed over all extractions, graded from 0 to 1, for each tenant and UTC day.
+
+    ``strict_passed`` tells what a gate that only counts full marks would have said. Judges, who
+    answer in grades or in yes and no, replace the offline checks.
+    """
+    rows = gold_extract(spark, root).withColumns({"tenant": landing_schema(F.col("file_path")), "day": F.to_date("extracted_at")})
+    grades = ev.gate_grades(rows, read_table(spark, root, "country_regions"), ("tenant", "day"))
+    if correctness_judge or guideline_judge:
+        grades = ev.with_judges(grades, ev.gate_records(rows), ("file_path", "parsed_at"), correctness_judge, guideline_judge)
+    return ev.graded_outcome(grades, ("tenant", "day"), min_correctness, min_guidelines)
+
+
 def gate_records(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Gate sample shaped as evaluation records."""
     return ev.gate_records(gate_sample(spark, root, as_of))
