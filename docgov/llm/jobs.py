@@ -108,7 +108,7 @@ def personal_data_spans(spans: Column) -> Column:
 def personal_data_findings(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: counts by kind and positions."""
     found = personal_data.find_personal_data(table(spark, root, "documents"))
-    counts = [F.size(F.filter("fixed", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    counts = [(F.size("fixed") - F.size(F.array_remove("fixed.kind", k))).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data_spans(F.col("fixed")), 256).alias("base_sha256"),
                         personal_data_spans(F.col("spans")).alias("spans"))

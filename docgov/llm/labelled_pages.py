@@ -36,6 +36,12 @@ COMMENTS = ["div class='comments'", "section id='comments'", "section class='com
             "div class='discussion'", "div class='responses'", "article class='comment'"]
 
 
+BYLINES = ["p", "p", "div", "p class='byline'", "div class='byline'", "div class='post-meta'", "p class='meta'", "div class='entry-meta'",
+           "p class='date'", "div class='published'"]
+CREDITS = ["By {}", "by {}", "Posted on {}", "Posted by {}", "Published {}", "Updated {}", "Written by {}", "Last updated on {}"]
+LABELS = ["Tagged: {}", "Tags: {}", "Tagged {}", "Filed under: {}", "Categories: {}", "Posted in {}", "Share: {}", "Share this: {}"]
+
+
 class PageMaker:
     def __init__(self, seed: int):
         self.pick = random.Random(seed)
@@ -48,8 +54,13 @@ class PageMaker:
                 words[i] += self.pick.choice(".,,")
         return " ".join(words).capitalize() + stop
 
-    def wrap(self, choices: list[str], body: str, main: int | None = None) -> str:
-        opening = self.pick.choice(choices)
+    def unknown(self) -> str:
+        """A container that says nothing: a plain one, or one with a made-up name."""
+        tag = self.pick.choice(["div", "div", "div", "section"])
+        return tag if self.pick.random() < 0.4 else f"{tag} class='{self.words(1, 2).lower()}'"
+
+    def wrap(self, choices: list[str], body: str, main: int | None = None, unknown: float = 0.0) -> str:
+        opening = self.unknown() if self.pick.random() < unknown else self.pick.choice(choices)
         mark = "" if main is None else f" data-main='{main}'"
         return f"<{opening}{mark}>{body}</{opening.split()[0]}>"
 
@@ -67,6 +78,9 @@ class PageMaker:
 
     def article(self) -> str:
         parts = [f"<h1>{self.words(1, 10, self.pick.choice(['', '', '.']))}</h1>"] if self.pick.random() < 0.85 else []
+        if self.pick.random() < 0.25:
+            parts.append(self.wrap(BYLINES, self.pick.choice(CREDITS).format(self.words(1, 6)), 0))
+        as_div = self.pick.random() < 0.25  # paragraphs marked up as plain divs
         for _ in range(self.pick.randint(1, 12)):
             kind = self.pick.random()
             text = self.words(*self.pick.choice([(1, 3), (4, 20), (20, 130), (20, 130)]), self.pick.choice("...!?") * (kind < 0.95))
@@ -85,14 +99,28 @@ class PageMaker:
                 parts.append(f"<pre>{text}</pre>")
             else:
                 parts.append(self.boilerplate(inside=True))
+        if self.pick.random() < 0.2:
+            links = ", ".join(f"<a href='#'>{self.words(1, 2)}</a>" for _ in range(self.pick.randint(1, 5)))
+            parts.append(self.wrap(BYLINES, self.pick.choice(LABELS).format(links), 0))
         if self.pick.random() < 0.15:
             parts.append(self.wrap(COMMENTS, self.prose(1, 5), 0))
-        return self.wrap(ARTICLES, "".join(parts), 1)
+        body = "".join(parts)
+        if as_div:
+            body = body.replace("<p>", "<div>").replace("</p>", "</div>")
+        if self.pick.random() < 0.2:
+            body = self.wrap(WRAPPERS, body, unknown=0.5)
+        place = self.pick.random()
+        if place < 0.15:
+            return body  # straight in the page
+        if place < 0.2:
+            column = f"<td data-main='0'>{self.links()}</td>"
+            return f"<table><tr>{column}<td data-main='1'>{body}</td>{self.pick.choice(['', column])}</tr></table>"
+        return self.wrap(ARTICLES, body, 1, unknown=0.6)
 
     def boilerplate(self, inside: bool = False) -> str:
         kind = self.pick.randrange(2 if inside else 0, 6)
         if kind == 0:
-            return self.wrap(MENUS, self.links(), 0)
+            return self.wrap(MENUS, self.links(), 0, unknown=0.25)
         if kind == 1:
             return self.wrap(FORMS, f"<label>{self.words(1, 3)}</label><input><p>{self.words(2, 14, '.')}</p>"
                                     f"<button>{self.words(1, 2)}</button>", 0)
@@ -108,7 +136,7 @@ class PageMaker:
         if chance() < 0.6:
             parts.insert(0, self.wrap(HEADERS, self.pick.choice([self.links(), f"<h1>{self.words(1, 4)}</h1>", self.prose(1, 1)]), 0))
         if chance() < 0.7:
-            parts.append(self.wrap(MENUS, self.links(), 0))
+            parts.append(self.wrap(MENUS, self.links(), 0, unknown=0.25))
         if chance() < 0.5:
             self.pick.shuffle(parts)
         parts.append(self.article())
@@ -124,7 +152,7 @@ class PageMaker:
                 ["&copy; " + self.words(2, 20, "."), self.links(), f"<p>{self.words(2, 12, '.')}</p>"]), 0))
         body = "".join(parts)
         body = self.wrap(WRAPPERS, body) if chance() < 0.3 else body
-        return f"<html><body data-main='0'>{body}</body></html>"
+        return f"<html><body data-main='1'>{body}</body></html>"  # all else has its own mark
 
 
 def labelled_pages(count: int = 900, seed: int = 1) -> list[str]:

@@ -30,7 +30,12 @@ UNDETERMINED = "und"
 BLOCK = 1 << 20
 #: Term frequencies are shares of a text's n-grams; this brings them to the size of a unit vector's parts.
 GAIN = 20.0
-LETTER = re.compile(r"[^\W\d_]")
+LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs such as ½ or ² are none."""
+    return any(m[0].isalpha() for m in LETTER_OR_NUMBER.finditer(text))
 
 
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -60,7 +65,7 @@ class LanguageModel:
         return total / max(1, count) + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         chances = softmax(self.scores(text) / self.temperature)
         best = int(chances.argmax())
@@ -144,7 +149,9 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     """Learn the languages of ``docs``; the regression uses ``max_documents`` rows at most."""
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where(F.col("id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = tuple(r[0] for r in labelled.select("lang").distinct().orderBy("lang").limit(max_documents).collect())
+    languages = tuple(r[0] for r in labelled.select("lang").distinct().orderBy("lang").limit(max_documents + 1).collect())
+    if len(languages) > max_documents:
+        raise ValueError(f"more than {max_documents} languages; raise max_documents to learn them all")
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0), "f4"), np.zeros(0))
     total, frequency = document_frequencies(labelled, "text")

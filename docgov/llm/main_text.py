@@ -13,6 +13,8 @@ read.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -25,6 +27,11 @@ from docgov.llm.labelled_pages import labelled_pages
 from docgov.llm.page_blocks import Block, Element, blocks
 
 SECTIONS = frozenset("article main nav header footer aside form fieldset".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: How lines of credits and labels around an article begin.
+CREDIT = re.compile(r"(?:last )?(?:by|posted|published|updated|written by|tagged|tags|filed under|categories|share)\b", re.I)
+#: Pages that a name must occur on to say anything about others.
+LEAST_PAGES = 5
 STOPS = tuple(".!?…:;\"”»。！？")
 
 
@@ -34,7 +41,8 @@ def path_features(path: tuple[Element, ...]) -> list[str]:
     inner = next((e for e in reversed(path) if e.names or e.tag in SECTIONS), None)
     if inner:  # what a block belongs to most closely
         found |= {f"closest {inner.tag}"} | {f"closest named {n}" for n in inner.names}
-    return [*found, f"directly in {path[-1].tag if path else 'page'}", "any block"]
+    last = path[-1].tag if path else "page"
+    return [*found, f"directly in {last}", f"{last} in {inner.tag if inner else 'page'}", "any block"]
 
 
 def text_features(block: Block) -> tuple[str, ...]:
@@ -47,6 +55,8 @@ def text_features(block: Block) -> tuple[str, ...]:
         found += ("ends a sentence",)
     if "©" in block.text or "(c)" in block.text:
         found += ("copyright",)
+    if words <= 15 and CREDIT.match(block.text) and not (block.path and block.path[-1].tag in HEADINGS):
+        found += ("credit that ends a sentence" if block.text.endswith(STOPS) else "credit",)
     return found
 
 
@@ -98,13 +108,15 @@ def train(pages: list[str], steps: int = 200, rate: float = 0.2, penalty: float
     """Learn from pages whose elements carry ``data-main`` marks."""
     parsed = [p for p in map(blocks, pages) if p]
     names: dict[str, int] = {}
+    common = Counter(f for page in parsed for f in {f for b in page for f in path_features(b.path)})
     rows, cells = [], []
     longest = max(map(len, parsed), default=1)
     truth, there = np.zeros((len(parsed), longest), int), np.zeros((len(parsed), longest), bool)
     for n, page in enumerate(parsed):
         for t, block in enumerate(page):
             truth[n, t], there[n, t] = is_main(block.path), True
-            for f in {*path_features(block.path), *text_features(block)}:
+            known = (f for f in path_features(block.path) if common[f] >= LEAST_PAGES)
+            for f in {*known, *text_features(block)}:
                 rows.append(names.setdefault(f, len(names)))
                 cells.append(n * longest + t)
     rows, cells = np.array(rows, int), np.array(cells, int)

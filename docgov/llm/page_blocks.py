@@ -7,6 +7,7 @@ anywhere. Block elements divide the text; inline ones don't, and a line break is
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -15,7 +16,10 @@ ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+"""
 #: Of the hidden elements only an ``svg`` can close itself; names such as ``video-js`` are other elements.
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?/][^>]*>|<[a-z/!?][^>]*\Z", re.S | re.I)
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>|<[!?/][^>]*>", re.S | re.I)
+OPENING = re.compile("<[a-z/!?]", re.I)
+#: A block knows this many of the elements around it, from the innermost; pages are rarely as deep.
+NEAREST = 64
 ATTRIBUTE = re.compile(r"""\b(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
@@ -55,7 +59,8 @@ def element(tag: str, attributes: str) -> Element:
 def blocks(html: str) -> list[Block]:
     """All blocks with text, in page order, white space made single."""
     found: list[Block] = []
-    path: tuple[Element, ...] = ()
+    path: list[Element] = []  # all open elements
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, link = 0, False
     known: dict[tuple[str, str], Element] = {}
@@ -64,10 +69,16 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            found.append(Block(text, path, min(1.0, linked / len(text))))
+            found.append(Block(text, tuple(path[-NEAREST:]), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
+    def close(place: int) -> None:
+        opened.subtract(e.tag for e in path[place:])
+        del path[place:]
+
+    unfinished = OPENING.search(html, html.rfind(">") + 1)
+    html = html[:unfinished.start()] if unfinished else html
     at = 0
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -88,25 +99,26 @@ def blocks(html: str) -> list[Block]:
         elif closing:
             flush()
             link = False
-            place = next((i for i in range(len(path) - 1, -1, -1) if path[i].tag == tag), None)
-            path = path if place is None else path[:place]
+            if opened[tag]:
+                close(next(i for i in range(len(path) - 1, -1, -1) if path[i].tag == tag))
         else:
             flush()
             link = False
             if path and path[-1].tag == "p":
-                path = path[:-1]  # a paragraph ends where a block begins
-            if tag in SIBLINGS:
+                close(len(path) - 1)  # a paragraph ends where a block begins
+            if tag in SIBLINGS and opened[tag]:
                 for i in range(len(path) - 1, -1, -1):
                     if path[i].tag in SIBLINGS[tag]:
                         break
                     if path[i].tag == tag:
-                        path = path[:i]
+                        close(i)
                         break
             if tag not in VOID:
                 key = tag, token[4]
                 if key not in known:
                     known[key] = element(*key)
-                path = (*path, known[key])
+                path.append(known[key])
+                opened[tag] += 1
     text = html[at:]
     parts.append(unescape(text) if "&" in text else text)
     flush()

@@ -33,7 +33,8 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-LOOSE_NUMBER = re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])")
+# the whole row of digits is read at once, and then counted and looked at from its end
+LOOSE_NUMBER = re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9](?:[ ().-]{0,2}[0-9])*+")
 LOOSE_ADDRESS = re.compile(r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){3,7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])")
 SPELLED_AT = re.compile(r" ?(?:\(at\)|\[at\]| at ) ?([A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]| dot |\.) ?[A-Za-z0-9-]+)+)", re.I)
 
@@ -88,9 +89,10 @@ def loose_spans(text: str, taken: list[Span]) -> Iterator[Span]:
         return not any(b > start for _, b in order[max(0, at - 4):at])
 
     for m in LOOSE_NUMBER.finditer(text):
-        if free(*m.span()):
-            digits = sum(map(str.isdigit, m.group()))
-            if digits >= 12 and digits <= 19:
+        digits = sum(map(str.isdigit, m.group()))
+        following = text[m.end():m.end() + 1]
+        if 7 <= digits <= 19 and not (following.isascii() and following.isalnum()) and free(*m.span()):
+            if digits >= 12:
                 yield Span(2, *m.span())
             if digits <= 15:
                 yield Span(3, *m.span())

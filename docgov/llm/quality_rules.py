@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 #: Separators of words: space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
-STOPS = "[.!?…。！？؟।]"
+#: Marks that end sentences in any script; lines in Thai and Lao, which use none, pass by their letters.
+STOPS = "[.!?…。！？｡؟۔।॥։።፧။។།᠃᠉\\p{IsThai}\\p{IsLao}]"
 #: Longest line that stock phrases are looked for in; they stand alone or in short notices.
 NOTICE_CHARS = 300
 BOILERPLATE = ("(?i)\\b(?:all rights reserved|copyright|licen[sc]ed under|terms of (?:use|service)|privacy policy|"
