@@ -27,8 +27,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Characters of the words remembered per Python worker; beyond it the memory starts anew.
-MEMORY_CHARS = 4_000_000
+#: Characters of the words remembered per Python worker, in a newer and an older half; a full newer half
+#: replaces the older one, so words in use stay.
+MEMORY_CHARS = 5_000_000
 #: Characters split into words at once; longer texts are read in several slices.
 SLICE_CHARS = 2_000_000
 #: Words encoded together, in the same merge rounds.
@@ -216,16 +217,17 @@ class Encoder:
         longest_first = sorted(map(re.escape, added), key=len, reverse=True)
         self.marks = re.compile(f"({'|'.join(longest_first)})") if added else None
         self.merges, self.splitter = MergeTable(spec), Splitter()
-        self.forget()
-
-    def forget(self) -> None:
-        self.known, self.known_chars = dict(self.added), 0
+        self.known, self.older, self.known_chars = dict(self.added), {}, 0
 
     def learn(self, words: set[str]) -> None:
         """Encode words not met before, all in the same merge rounds."""
-        if self.known_chars > MEMORY_CHARS:
-            self.forget()
-        new = list(words.difference(self.known))
+        if self.known_chars > MEMORY_CHARS // 2:
+            self.known, self.older, self.known_chars = dict(self.added), self.known, 0
+        missing = words.difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self.known_chars += sum(map(len, again))
+        new = list(missing - again)
         if new:
             ids, counts = self.merges.encode_words([w.encode() for w in new])
             packed, ends = ids.astype("<i4").tobytes(), (4 * np.cumsum(counts)).tolist()

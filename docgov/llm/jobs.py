@@ -22,13 +22,16 @@ from docgov.sources.tables import read_table
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 4096
+BATCH_ROWS = 1000
 #: Archives are kept small enough that a few hundred megabytes of pages keep several tasks busy.
 ARCHIVE_FILE_BYTES, ARCHIVE_SHARD_BYTES = 64 << 20, 24 << 20
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table with session settings that keep batches of long texts small in Python workers."""
-    prepare(spark).conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    """A table; batches of long texts are kept small in Python workers, unless the session has them smaller."""
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(prepare(spark).conf.get(size)) <= BATCH_ROWS:
+        spark.conf.set(size, str(BATCH_ROWS))
     return read_table(spark, root, name)
 
 
@@ -47,7 +50,7 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 def byte_level_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to byte-level BPE ids, decode them, and digest both."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER)
-    docs = read_table(prepare(spark), root, "documents").select("doc_id", byte_codec.encode(F.col("text"), path).alias("ids"))
+    docs = table(spark, root, "documents").select("doc_id", byte_codec.encode(F.col("text"), path).alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(byte_codec.packed(F.col("ids")), 256).alias("ids_sha256"),
                        F.sha2(byte_codec.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
