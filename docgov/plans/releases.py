@@ -170,7 +170,10 @@ def promote_aliases(spark: SparkSession, root: str, run_id: str | None = None, e
 
 
 def rollback_aliases(spark: SparkSession, root: str, run_id: str | None = None, events_path: str | None = None) -> DataFrame:
-    """Move production back to ``production_previous`` where that differs; one event per name."""
+    """Move production back to ``production_previous`` where that differs; one event per name.
+
+    It undoes the promotions of ``promote_aliases`` only if both are given the same ``events_path``.
+    """
     prepare(spark)
     tag = f"rollback:{run_id or _default_run_id(root, 'rollback')}"
     path = events_path or f"{job_dir(spark, 'rollback_aliases', root)}/alias_events"
