@@ -150,7 +150,7 @@ def publish_masked_views(spark: SparkSession, database: str) -> dict[str, dict[P
     """One view ``<table>_masked`` for every table of a database that has a tag; returns the tags by table."""
     found = {}
     for entry in spark.catalog.listTables(database):
-        if entry.tableType == "VIEW":
+        if entry.isTemporary or entry.tableType == "VIEW":  # a session's own views are listed with every database
             continue
         name = f"{quoted(database)}.{quoted(entry.name)}"
         schema = spark.table(name).schema

@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_schema_policy_equals_sql(spark, request, scale):
     root = request.getfixturevalue(scale)
+    spark.range(1).createOrReplaceTempView("some_other_view")
     assert_same(governance.schema_tag_policy(spark, root), root, governance.SCHEMA_TAG_POLICY_SQL)
 
 
