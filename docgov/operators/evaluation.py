@@ -239,6 +239,20 @@ def version_scores(scored: DataFrame) -> DataFrame:
                  mean_verdict(scored, "guidelines").alias("avg_guidelines")))
 
 
+def version_grades(graded: DataFrame) -> DataFrame:
+    """Per prompt version: its graded pairs, and the mean of their grades, rounded half up to six decimals.
+
+    ``graded`` holds numbers from 0 to 1 as ``correctness``, or verdicts, of which ``yes`` counts as 1.
+    """
+    grade = F.col("correctness")
+    grade = F.when(~F.isnan(grade), grade) if is_numeric(graded, "correctness") else F.when(grade == "yes", 1.0).when(
+        grade.isNotNull(), 0.0)
+    means = graded.select("prompt_name", "prompt_version", grade.alias("grade")).where("grade IS NOT NULL").groupBy(
+        "prompt_name", "prompt_version").agg(F.count(F.lit(1)).alias("documents"), F.avg("grade").alias("mean"))
+    # the first rounding takes out what the order of summing leaves in the last digits
+    return means.select("prompt_name", "prompt_version", "documents", F.round(F.round("mean", 12), 6).alias("score"))
+
+
 def guideline_breakdown(checks: DataFrame) -> DataFrame:
     """Pass count and rate of each guideline rule per prompt version."""
     long = checks.select("prompt_name", "prompt_version", F.explode(F.array(*[

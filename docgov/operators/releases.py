@@ -207,6 +207,22 @@ def promote_events(decisions: DataFrame) -> DataFrame:
                     (F.col("pos") + 1).cast("int").alias("order")))
 
 
+def champions(grades: DataFrame, production: DataFrame) -> DataFrame:
+    """The best graded version of each prompt beside the one in production (``name, version``).
+
+    Among equals the version in production wins, else the highest. ``stage`` tells that it is another one.
+    """
+    live = production.select(F.col("name").alias("prompt_name"), F.col("version").alias("production_version"))
+    row = F.struct("score", F.coalesce(F.col("prompt_version") == F.col("production_version"), F.lit(False)).alias("live"),
+                   "prompt_version", "documents")
+    best = grades.join(live, "prompt_name", "left").withColumn("row", row).groupBy("prompt_name").agg(
+        F.max("row").alias("top"), F.max("production_version").alias("production_version"),
+        F.max(F.when(F.col("row.live"), F.col("score"))).alias("production_score"))
+    return best.select("prompt_name", F.col("top.prompt_version").alias("champion_version"),
+                       F.col("top.score").alias("champion_score"), F.col("top.documents").alias("documents"),
+                       "production_version", "production_score", (~F.col("top.live")).alias("stage"))
+
+
 def rollback_events(current: DataFrame) -> DataFrame:
     """Move production back to a registered ``production_previous`` that differs from it."""
     prev = current.where((F.col("alias") == "production_previous") & F.col("known")).select(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docgov.config import DEFAULT_AS_OF, SHARED_NAMESPACE
+from docgov.functions.numbers import share
 from docgov.functions.text import landing_schema
 from docgov.operators import evaluation as ev
 from docgov.operators.extraction import LabelLineModel
@@ -114,6 +115,13 @@ def _judged_means(pairs: DataFrame, *judges: ev.PandasJudge | None) -> DataFrame
     return ev.version_scores(ev.with_judges(ev.scored_pairs(pairs), ev.evaluation_records(pairs), ev.KEYS, *judges))
 
 
+def grade_versions(spark: SparkSession, root: str, judge: ev.PandasJudge | None = None) -> DataFrame:
+    """Mean grade of every prompt version: the share of expected facts that its responses state, or a judge's grades."""
+    pairs = _pairs(spark, root)
+    facts = ev.fact_correctness(pairs).withColumn("correctness", share(F.col("facts_met"), F.col("facts")))
+    return ev.version_grades(ev.with_judges(facts, ev.evaluation_records(pairs), ev.KEYS, judge))
+
+
 def score_live(spark: SparkSession, root: str, versions: DataFrame, model=None,
                correctness_judge: ev.PandasJudge | None = None,
                guideline_judge: ev.PandasJudge | None = None) -> DataFrame:

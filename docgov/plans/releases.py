@@ -20,11 +20,11 @@ from docgov.operators import registry as reg
 from docgov.operators import releases as rel
 from docgov.operators.evaluation import PandasJudge
 from docgov.plans.documents import gold_latest_by_file
-from docgov.plans.evaluation import GateFailed, score_live, score_versions, tenant_gates
+from docgov.plans.evaluation import GateFailed, grade_versions, score_live, score_versions, tenant_gates
 from docgov.session import job_dir, prepare, shared_root
 from docgov.sources import catalog
-from docgov.sources.schemas import (ALIAS_EVENTS, GATE_HISTORY, PROMPT_VERSIONS, RELEASE_AUDIT, REQUEST_OUTCOMES,
-                                    extend)
+from docgov.sources.schemas import (ALIAS_EVENTS, GATE_HISTORY, PROMPT_CHAMPIONS, PROMPT_VERSIONS, RELEASE_AUDIT,
+                                    REQUEST_OUTCOMES, extend)
 from docgov.sources.tables import read_table
 
 
@@ -230,6 +230,29 @@ def prompt_release_run(spark: SparkSession, root: str, run_id: str | None = None
     return result
 
 
+def prompt_champion_run(spark: SparkSession, root: str, run_id: str | None = None, events_path: str | None = None,
+                        judge: PandasJudge | None = None) -> DataFrame:
+    """Find the best version of each prompt by partial credit, and stage it where production is another.
+
+    A judge's grades replace the share of expected facts. A rerun with the same ``run_id`` appends nothing
+    and returns the same champions.
+    """
+    prepare(spark)
+    run_id = run_id or _default_run_id(root, "champions")
+    out, tag = job_dir(spark, "prompt_champions", root), f"champion:{run_id}"
+    found, events_path = f"{out}/champions", events_path or f"{out}/alias_events"
+    if catalog.run_rows(spark, found, PROMPT_CHAMPIONS, run_id).isEmpty():
+        shared_root(spark)
+        events = _events(spark, root, events_path, except_run=tag)
+        live = rel.resolve_prompts(_versions(spark, root), events, ["production"]).where("error IS NULL")
+        best = rel.champions(grade_versions(spark, root, judge), live).checkpoint()  # moves and table must agree
+        moves = best.where("stage").select(F.col("prompt_name").alias("name"), F.lit("staging").alias("alias"),
+                                           F.col("champion_version").alias("version"), F.lit(1).alias("order"))
+        _append_once(spark, moves, events, events_path, tag)
+        catalog.append_run(best, found, PROMPT_CHAMPIONS, run_id)
+    return catalog.run_rows(spark, found, PROMPT_CHAMPIONS, run_id).drop("run_id")
+
+
 def prompt_edit_rollout(spark: SparkSession, root: str, find: str = "- doc_date",
                         replacement: str = "- doc_date\n- compliance_status", run_id: str | None = None,
                         min_correctness: float = 0.7, registry_path: str | None = None, events_path: str | None = None,

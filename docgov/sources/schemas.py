@@ -95,6 +95,17 @@ RELEASE_AUDIT = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+#: The best version of each prompt, as a run found it.
+PROMPT_CHAMPIONS = T.StructType([
+    T.StructField("prompt_name", T.StringType()),
+    T.StructField("champion_version", T.IntegerType()),
+    T.StructField("champion_score", T.DoubleType()),
+    T.StructField("documents", T.LongType()),
+    T.StructField("production_version", T.IntegerType()),
+    T.StructField("production_score", T.DoubleType()),
+    T.StructField("stage", T.BooleanType()),
+])
+
 #: What became of a request for a prompt version or an alias move.
 REQUEST_OUTCOMES = T.StructType([
     T.StructField("request", T.StringType()),
