@@ -4,10 +4,10 @@ Records are split into shards by ranges of their key, whose bounds come from a s
 by hash, so the same pages give the same files on any cluster. Within a shard records are
 sorted and files roll at a compressed size. A file is written under a temporary name and
 renamed when complete; the manifest, written last, names the files that count. A task that
-runs again writes the same bytes to the same name.
+runs again writes the same bytes to the same name, and what stopped tasks left is removed.
 
 Defined results: a null payload is empty; a null key sorts first and is left out of the
-record; equal payloads of at least ``min_shared`` bytes are stored once, under the smallest
+record and keeps its payload; equal payloads of at least ``min_shared`` bytes are stored once, under the smallest
 key, and the others become revisit records (all rows with that smallest key keep the
 payload); an empty table gives an empty manifest. Only the named columns are read.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import uuid
 import zlib
 from bisect import bisect_right
@@ -23,9 +24,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docgov.session import shared_root
+
 MANIFEST = "file string, records bigint, bytes bigint, sha256 string, first_key bigint, last_key bigint"
 RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
           "payload_digest string, payload binary")
@@ -68,13 +71,18 @@ def deflated(data: bytes, level: int = 6) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
+def located(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; Spark's names for S3 addresses are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 class ArchiveFile:
-    """One archive being written: a temporary name until it is complete."""
+    """One archive being written: a temporary name, which tells the run, until it is complete."""
 
-    def __init__(self, folder: str, name: str):
-        self.files, path = fs.FileSystem.from_uri(folder)
+    def __init__(self, folder: str, name: str, run: str):
+        self.files, path = located(folder)
         self.name, self.final = name, posixpath.join(path, name)
-        self.temporary = posixpath.join(path, f"_{name}.{uuid.uuid4().hex}")
+        self.temporary = posixpath.join(path, f"_{run}.{name}.{uuid.uuid4().hex}")
         self.out, self.digest = self.files.open_output_stream(self.temporary, compression=None), hashlib.sha256()
         self.records = self.size = 0
         self.keys: list[int | None] = [None, None]
@@ -94,12 +102,25 @@ class ArchiveFile:
 
 
 def shard_bounds(pages: DataFrame, shard_bytes: int) -> list[tuple[int, str]]:
-    """Keys at which a new shard begins, from the pages whose keys hash lowest."""
-    shards = 1 + (pages.agg(F.sum("size")).first()[0] or 0) // shard_bytes
-    chosen = pages.where("key is not null").select("key", "digest").distinct() \
-        .orderBy(F.xxhash64("key", "digest"), "key", "digest").limit(SAMPLES * shards)
-    keys = sorted(tuple(r) for r in chosen.collect()) if shards > 1 else []
-    return sorted({keys[len(keys) * k // shards] for k in range(1, shards)}) if keys else []
+    """Keys at which a new shard begins, evenly spaced among the pages whose keys hash lowest.
+
+    The chosen keys are sorted and numbered in parallel; only the bounds, one for each shard, are collected.
+    """
+    size, keys = pages.agg(F.sum("size"), F.count("key")).first()
+    shards = 1 + (size or 0) // shard_bytes
+    if shards == 1 or not keys:
+        return []
+    lowest = int(2 ** 64 * min(1.0, SAMPLES * shards / keys)) - 2 ** 63
+    chosen = pages.where(F.col("key").isNotNull() & (F.xxhash64("key", "digest") <= min(lowest, 2 ** 63 - 1)))
+    ids = chosen.select("key", "digest").distinct().orderBy("key", "digest").withColumn(
+        "id", F.monotonically_increasing_id()).checkpoint()  # the id holds a row's part and its number in there
+    parts = ids.groupBy(F.shiftright("id", 33).alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    before = parts.select("part", F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0)).alias("before"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    place = F.col("before") + F.col("id").bitwiseAND(2 ** 33 - 1)
+    begins = F.floor(place * shards / F.col("all")) > F.floor((place - 1) * shards / F.col("all"))
+    found = ids.join(F.broadcast(before), F.shiftright("id", 33) == F.col("part")).where((place > 0) & begins)
+    return sorted((r.key, r.digest) for r in found.select("key", "digest").collect())
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -110,7 +131,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     ``shard_bytes`` of payload make a shard, the work of one task; files hold about
     ``file_bytes`` compressed. ``date`` stands in every record, so that runs agree.
     """
-    spark = pages.sparkSession
+    spark, run = pages.sparkSession, uuid.uuid4().hex
+    shared_root(spark)
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("key"), F.col(url_col).alias("url"), payload.alias("payload"),
                         F.sha2(payload, 256).alias("digest"), F.octet_length(payload).cast("long").alias("size"))
@@ -133,7 +155,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                .select("key", "url", "digest", "size", F.when(revisit, F.col("first")).alias("refers_to"),
                        F.when(~F.coalesce(revisit, F.lit(False)), F.col("packed")).alias("packed"),
                        shard_of("key", "digest").alias("shard")))
-    location, path = fs.FileSystem.from_uri(folder)
+    location, path = located(folder)
     location.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +171,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 if not out:
                     number = number + 1 if r["shard"] == shard else 0
                     shard = r["shard"]
-                    out = ArchiveFile(folder, f"pages-{shard:06d}-{number:04d}.warc.gz")
+                    out = ArchiveFile(folder, f"pages-{shard:06d}-{number:04d}.warc.gz", run)
                 repeat = repeat + 1 if last == (r["key"], r["digest"]) else 0
                 last = r["key"], r["digest"]
                 body = zlib.decompress(r["packed"]) if r["packed"] is not None else None
@@ -158,8 +180,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         if out:
             yield pa.RecordBatch.from_pylist([out.commit()], schema)
 
-    (records.repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "key", "digest", "url")
+    (records.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("shard", "key", "digest", "url")
      .mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest"))
+    for left in location.get_file_info(fs.FileSelector(path)):
+        if left.base_name.startswith(f"_{run}."):  # of a task of this run that was stopped
+            location.delete_file(left.path)
     return read_manifest(spark, folder)
 
 
@@ -206,7 +231,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True, b
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                             ("payload", pa.binary())])
-        files, path = fs.FileSystem.from_uri(folder)
+        files, path = located(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 rows = []

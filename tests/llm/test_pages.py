@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docgov.llm.labelled_pages import labelled_pages
 from docgov.llm.main_text import default_model, is_main, main_text
 from docgov.llm.page_blocks import blocks
-from docgov.llm.web_archive import read_archives, read_manifest, write_archives
+from docgov.llm.web_archive import read_archives, read_manifest, shard_bounds, write_archives
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
@@ -74,6 +74,23 @@ def test_round_trip_and_equal_files(spark):
     assert manifests[0] == manifests[1] and len(manifests[0]) > 3
 
 
+def test_bounds_do_not_depend_on_partitions(spark):
+    rows = spark.range(3000).selectExpr("id DIV 2 AS key", "sha2(string(id), 256) AS digest", "100L AS size")
+    bounds = [shard_bounds(rows.repartition(n), 20_000) for n in (1, 9)]
+    assert bounds[0] == bounds[1] and len(bounds[0]) == 15
+    keys = [0, *[key for key, _ in bounds[0]], 1500]
+    assert max(b - a for a, b in zip(keys, keys[1:])) < 200  # evenly spaced, 94 keys a shard
+
+
+def test_each_task_writes_one_shard_and_leaves_no_temporary_file(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="warc-"), "out")
+    frame = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "repeat(string(id), 100) AS html")
+    write_archives(frame, folder, shard_bytes=10_000)
+    tasks = read_manifest(spark, folder).groupBy(F.input_file_name()).count().collect()
+    assert len(tasks) > 5 and {r["count"] for r in tasks} == {1}
+    assert all(n.endswith(".warc.gz") or n == "manifest" for n in os.listdir(folder))
+
+
 def test_empty_table(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="warc-"), "out")
     frame = spark.createDataFrame([], "page_id bigint, url string, html string")
