@@ -192,19 +192,29 @@ def prompt_change_report(audit: DataFrame, versions: DataFrame, n: int = 50) ->
                          "decision", "reason", "author")
 
 
+def first_reads(log: DataFrame, namespace: str, since=None, actions: Iterable[str] = READ_ACTIONS) -> DataFrame:
+    """When each user first read each table, of the events after ``since``."""
+    return flat_events(log, namespace, actions, since).where(F.col("user_email").isNotNull()).groupBy(
+        "user_email", "table_accessed").agg(F.min("event_time").alias("first_read"))
+
+
 def new_accessors(log: DataFrame, namespace: str, as_of: str, hours: int = 24,
-                  actions: Iterable[str] = READ_ACTIONS) -> DataFrame:
+                  actions: Iterable[str] = READ_ACTIONS, seen: DataFrame | None = None) -> DataFrame:
     """User and table pairs read in the lookback and never before it.
 
     Only the lookback's events are de-duplicated one by one; of the history before it, each
-    task sends its distinct pairs.
+    task sends its distinct pairs. With ``seen`` (:func:`first_reads` rows) no older event is read.
     """
     edge = cutoff(as_of, f"{hours} HOURS")
     pair = ["user_email", "table_accessed"]
     recent = (audit_events(log, namespace, actions, since=edge, columns=("event_time", *pair))
               .where(F.col("user_email").isNotNull()).groupBy(*pair)
               .agg(F.min("event_time").alias("first_access"), F.count(F.lit(1)).alias("access_count")))
-    earlier = flat_events(log.where(F.col("event_time") <= edge), namespace, actions).select(*pair).distinct()
+    if seen is None:
+        seen = flat_events(log.where(F.col("event_time") <= edge), namespace, actions)
+    else:
+        seen = seen.where(F.col("first_read") <= edge)
+    earlier = seen.select(*pair).distinct()
     return recent.join(earlier, pair, "left_anti").select(*pair, "first_access", "access_count")
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docgov.config import DEFAULT_AS_OF, SHARED_NAMESPACE
 from docgov.operators import monitoring as mon
 from docgov.session import prepare
 from docgov.sources import catalog
+from docgov.sources.schemas import FIRST_READS
 from docgov.sources.tables import read_table
 
 
@@ -65,10 +69,34 @@ def prompt_change_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_accessors(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                  namespace: str = SHARED_NAMESPACE) -> DataFrame:
-    """User and table pairs first seen in the last 24 hours."""
+                  namespace: str = SHARED_NAMESPACE, seen_path: str | None = None) -> DataFrame:
+    """User and table pairs first seen in the last 24 hours.
+
+    With ``seen_path``, a table for this namespace, first reads are kept there, and each run reads only the
+    log's days since the run before it.
+    """
     prepare(spark)
-    return mon.new_accessors(_log(spark, root), namespace, as_of)
+    seen = _first_reads(spark, root, as_of, namespace, seen_path) if seen_path else None
+    return mon.new_accessors(_log(spark, root), namespace, as_of, seen=seen)
+
+
+def _first_reads(spark: SparkSession, root: str, as_of: str, namespace: str, path: str, late: str = "3 DAYS") -> DataFrame:
+    """Bring the table of first reads up to ``as_of`` and return it.
+
+    Each run writes a folder of its own, replaced as a whole when it is repeated, with the pairs that are new
+    or were read earlier than known. Events may be stored up to ``late`` after their time.
+    """
+    run_at = dt.datetime.fromisoformat(as_of).strftime("%Y%m%dT%H%M%S")
+    known = catalog.read_or_empty(spark, path, FIRST_READS).where(F.col("run_at") < run_at)
+    last = known.agg(F.max("run_at")).first()[0]
+    since = F.lit(dt.datetime.strptime(last, "%Y%m%dT%H%M%S").isoformat(" ")).cast("timestamp") - F.expr(
+        f"INTERVAL {late}") if last else None
+    pair = ["user_email", "table_accessed"]
+    before = known.groupBy(*pair).agg(F.min("first_read").alias("known"))
+    found = mon.first_reads(_log(spark, root).where(F.col("event_time") <= F.lit(as_of).cast("timestamp")), namespace, since)
+    new = found.join(before, pair, "left").where("known IS NULL OR first_read < known").drop("known")
+    catalog.overwrite_table(new, f"{path}/run_at={run_at}")
+    return catalog.read_or_empty(spark, path, FIRST_READS).where(F.col("run_at") <= run_at)
 
 
 def unusual_access(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,

@@ -21,6 +21,7 @@ def build_session(master: str | None = None, app_name: str = "docgov", shuffle_p
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.variant.allowDuplicateKeys": "true",
         # documents reach hundreds of kilobytes; small Arrow batches bound Python worker memory
         "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
@@ -47,6 +48,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # split a hot key's join also where a count by the same key follows, which then shuffles its partial counts
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return spark
 
 

@@ -1,8 +1,8 @@
 """Table writers: create, copy, overwrite, append, and storage facts of a table.
 
 Tables live as Parquet folders under a namespace folder ``<warehouse>/<catalog>/<schema>``;
-a Spark database of the schema's name is registered over the same location so SQL users
-can query them by name.
+a Spark database, named by :func:`database_name`, is registered over the same location so SQL
+users can query them by name.
 """
 
 from __future__ import annotations
@@ -21,11 +21,15 @@ def namespace_path(warehouse: str, namespace: str) -> str:
     return f"{warehouse.rstrip('/')}/" + "/".join(namespace.split("."))
 
 
+def database_name(namespace: str) -> str:
+    """``catalog__schema`` for ``catalog.schema``: schemas of one name in two catalogs stay apart."""
+    return namespace.replace(".", "__")
+
+
 def ensure_namespace(spark: SparkSession, warehouse: str, namespace: str) -> str:
     """Create the namespace's database if missing; returns its folder."""
     path = namespace_path(warehouse, namespace)
-    db = namespace.split(".")[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{path}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database_name(namespace)}` LOCATION '{path}'")
     return path
 
 
@@ -38,7 +42,7 @@ def create_table(spark: SparkSession, df: DataFrame, warehouse: str, namespace:
                  schema: T.StructType | None = None) -> DataFrame:
     """Drop and recreate a typed table in a namespace and load its rows; loading twice keeps one copy."""
     ns_path = ensure_namespace(spark, warehouse, namespace)
-    db = namespace.split(".")[-1]
+    db = database_name(namespace)
     path = f"{ns_path}/{name}"
     rows = cast_to(df, schema) if schema is not None else df
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")

@@ -95,6 +95,14 @@ RELEASE_AUDIT = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+#: When each user first read each table, as the run for ``run_at`` found it.
+FIRST_READS = T.StructType([
+    T.StructField("user_email", T.StringType()),
+    T.StructField("table_accessed", T.StringType()),
+    T.StructField("first_read", T.TimestampType()),
+    T.StructField("run_at", T.StringType()),
+])
+
 #: The best version of each prompt, as a run found it.
 PROMPT_CHAMPIONS = T.StructType([
     T.StructField("prompt_name", T.StringType()),

@@ -2,6 +2,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from docgov.operators import monitoring as mon
 from docgov.plans import monitoring as jobs
@@ -108,3 +109,19 @@ def test_day_partitioned_log_prunes_and_agrees(spark, small, tmp_path):
     plan = mon.access_summary(copy, "finance_main.fund_docs", "2024-01-31 00:00:00")._jdf.queryExecution() \
         .executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2024-01-30", plan)
+
+
+def test_stored_first_reads_spare_the_old_log(spark, small, tmp_path):
+    log, seen = spark.read.parquet(f"{small}/access_log.parquet"), str(tmp_path / "seen")
+    days = ["2024-01-20", "2024-01-25", "2024-01-26", "2024-01-31"]
+    for before, day in zip([None, *days], days):
+        whole, part = tmp_path / f"{day}-whole", tmp_path / f"{day}-part"
+        stored = log.where(F.col("event_time") <= F.lit(day).cast("timestamp"))
+        stored.write.parquet(f"{whole}/access_log.parquet")
+        if before:  # the days before the last run are gone, but for late events
+            stored = stored.where(F.col("event_time") > F.lit(before).cast("timestamp") - F.expr("INTERVAL 3 DAYS"))
+        stored.write.parquet(f"{part}/access_log.parquet")
+        want = sorted(map(tuple, jobs.new_accessors(spark, str(whole), day).collect()))
+        for _ in range(2):  # a repeated run changes nothing
+            assert sorted(map(tuple, jobs.new_accessors(spark, str(part), day, seen_path=seen).collect())) == want
+    assert want

@@ -1,4 +1,5 @@
 from docgov.session import STATE_FORMAT, job_dir, shared_root
+from docgov.sources import catalog
 
 
 def test_job_folders_are_stable_per_root(spark, small):
@@ -7,3 +8,9 @@ def test_job_folders_are_stable_per_root(spark, small):
     a, b = job_dir(spark, "flow", small), job_dir(spark, "flow", small + "/")
     assert a == b and a.startswith(f"{root}/docgov/state-{STATE_FORMAT}/flow/")
     assert job_dir(spark, "flow", small + "x") != a
+
+
+def test_schemas_of_two_catalogs_stay_apart(spark, tmp_path):
+    for name in ("a", "b"):
+        catalog.create_table(spark, spark.createDataFrame([(name,)], "v string"), str(tmp_path), f"{name}.docs", "t")
+    assert [spark.table(f"{name}__docs.t").first().v for name in ("a", "b")] == ["a", "b"]
