@@ -1,6 +1,7 @@
 """Jobs that change the registry, the current extractions or a landing folder over several steps."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -128,6 +129,18 @@ def test_only_stale_extractions_are_renewed_and_only_once(spark):
     assert second.where("reextracted").count() == 0 and model.asked.value == len(stale)
 
 
+def test_offline_model_reads_each_text_once(spark):
+    # made-up prompts for the test
+    rows = [("a", "Required fields:\n- isin\n- none\n- isin\n", "Document:\nKIID - x\nISIN: GB1\nFund Name: A\n"),
+            ("b", "no list", "Fund Name: B\nRisk Rating: 5 of 7\n")]
+    answers = LabelLineModel().complete(spark.createDataFrame(rows, "file_path string, template string, prompt string"))
+    plan = answers._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(?s)Document:") == 1 and "lambda" in plan
+    got = {r.file_path: json.loads(r.response) for r in answers.collect()}
+    assert got["a"] == {"isin": "GB1", "none": None}
+    assert {k: v for k, v in got["b"].items() if v} == {"fund_name": "B", "risk_rating": "5"} and len(got["b"]) == 9
+
+
 def test_landing_folder_uses_the_production_prompt(spark):
     folder = tempfile.mkdtemp(prefix="landing-")
     versions = spark.createDataFrame([(SHARED_PROMPT, 3, "Extract:\n- isin\n- fund_name\nDocument:\n{{doc_text}}")],
