@@ -16,6 +16,9 @@ from docgov.sources import catalog
 
 DAY_KEY = "day_key"
 
+#: Most partitions of the state of hourly counters.
+STATE_PARTITIONS = 16
+
 
 def _day_key(c):
     return F.date_format(c, "yyyyMMdd")
@@ -51,8 +54,14 @@ def parse_failures_hourly(silver_stream: DataFrame, result_path: str, checkpoint
             _overwrite_days(merged, result_path)
         updated.unpersist()
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # two counters an hour need few state files; a stream keeps the settings it starts with
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        q = (counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     q.awaitTermination()
 
 
