@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from docgov.llm.pieces import SPACE, Vocabulary, vocabulary
 
 #: Words remembered per Python worker, in a newer and an older half; a full newer half replaces the older one.
-WORD_MEMORY = 800_000
+#: Workers are used again by later stages, which have less memory by what is remembered here.
+WORD_MEMORY = 400_000
 
 # byte ids that form no UTF-8 character become one replacement mark per byte
 codecs.register_error("mark-each-byte", lambda e: ("\ufffd", e.start + 1))

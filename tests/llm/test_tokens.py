@@ -8,7 +8,8 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from docgov.llm.piece_codec import codec, decode, encode
+from docgov.llm.piece_codec import Encoder, codec, decode, encode
+from docgov.llm.pieces import vocabulary
 from docgov.llm.token_counts import counter, token_count
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -64,3 +65,10 @@ def test_columns_take_nulls_empty_tables_and_other_columns(spark, library):
     assert out.where("false").count() == 0
     missing = docs.select(decode(F.lit(None).cast("array<int>"), MODEL).alias("back")).distinct().collect()
     assert [r.back for r in missing] == [""]
+
+
+def test_remembered_words_stay_bounded():
+    encoder = Encoder(vocabulary(MODEL))
+    for start in range(0, 600_000, 10_000):
+        encoder.encode(" ".join(map(str, range(start, start + 10_000))))
+    assert len(encoder.words) + len(encoder.older) <= 450_000
